@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 # Ship this module's code with the UDFs, so Python workers need not have the
 # package installed.
@@ -161,7 +162,7 @@ def _nullable(v) -> float | None:
     return float(v)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _chi2_sf_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(
         [chi2_sf(_nullable(s), _nullable(d)) for s, d in zip(statistic, dof)],
@@ -169,7 +170,7 @@ def _chi2_sf_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_two_sided_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(
         [t_two_sided_p(_nullable(a), _nullable(d)) for a, d in zip(t, dof)],

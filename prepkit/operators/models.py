@@ -146,7 +146,7 @@ def kmeans_labels(
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(
         rows.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
     )
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=100, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=30).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centres) < k:
         centres.append(list(centres[-1]))
@@ -156,7 +156,6 @@ def kmeans_labels(
         new, sizes = _centres(assigned, cols, k, centres)
         empty = [i for i, s in enumerate(sizes) if s == 0]
         if empty:
-            far = assigned.withColumn("_d", F.lit(0.0))
             dist = F.lit(0.0)
             for ci, c in enumerate(new):
                 d = F.lit(0.0)

@@ -20,16 +20,22 @@ from prepkit.operators.joins import first_row, join_small
 MAX_CATEGORIES = 10_000
 
 
-def _moment_aggs(a: str, b: str, tag: str) -> list[Column]:
-    y, x = nan_to_null(F.col(b).cast("double")), nan_to_null(F.col(a).cast("double"))
-    return [
+def _as_doubles(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Cast to double once, NaN folded into NULL, before the aggregates."""
+    return df.withColumns({c: nan_to_null(F.col(c).cast("double")) for c in cols})
+
+
+def _moment_aggs(a: str, b: str, tag: str, means: bool = True) -> list[Column]:
+    y, x = F.col(b), F.col(a)
+    aggs = [
         F.regr_count(y, x).alias(f"n_{tag}"),
         F.regr_sxx(y, x).alias(f"sxx_{tag}"),
         F.regr_syy(y, x).alias(f"syy_{tag}"),
         F.regr_sxy(y, x).alias(f"sxy_{tag}"),
-        F.regr_avgx(y, x).alias(f"ax_{tag}"),
-        F.regr_avgy(y, x).alias(f"ay_{tag}"),
     ]
+    if means:
+        aggs += [F.regr_avgx(y, x).alias(f"ax_{tag}"), F.regr_avgy(y, x).alias(f"ay_{tag}")]
+    return aggs
 
 
 def _r(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
@@ -47,7 +53,8 @@ def correlation_matrix(df: DataFrame, cols: list[str], by: list[str] | None = No
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
     aggs = []
     for i, j in pairs:
-        aggs += _moment_aggs(cols[i], cols[j], f"{i}_{j}")
+        aggs += _moment_aggs(cols[i], cols[j], f"{i}_{j}", means=False)
+    df = _as_doubles(df.select(*by, *cols), cols)
     grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     entries = []
     for i, j in pairs:
@@ -68,8 +75,8 @@ def target_correlations(df: DataFrame, features: list[str], target: str) -> Data
     """(feature, r, n): each feature's Pearson r with ``target`` over complete pairs."""
     aggs = []
     for i, f in enumerate(features):
-        aggs += _moment_aggs(f, target, str(i))
-    grouped = df.agg(*aggs)
+        aggs += _moment_aggs(f, target, str(i), means=False)
+    grouped = _as_doubles(df.select(*features, target), features + [target]).agg(*aggs)
     entries = [
         F.struct(
             F.lit(f).alias("feature"),
@@ -120,7 +127,7 @@ def linear_regression(df: DataFrame, x: str, y: str) -> DataFrame:
     p_value is two-sided, from Student's t on slope / stderr with n - 2
     degrees of freedom. Undefined values are NULL.
     """
-    g = df.agg(*_moment_aggs(x, y, "0"))
+    g = _as_doubles(df.select(x, y), [x, y]).agg(*_moment_aggs(x, y, "0"))
     fields = _regression_fields(*(F.col(f"{k}_0") for k in ("n", "sxx", "syy", "sxy", "ax", "ay")))
     return g.select(*[v.alias(k) for k, v in fields.items()])
 
@@ -130,7 +137,7 @@ def feature_regressions(df: DataFrame, features: list[str], target: str) -> Data
     aggs = []
     for i, f in enumerate(features):
         aggs += _moment_aggs(f, target, str(i))
-    g = df.agg(*aggs)
+    g = _as_doubles(df.select(*features, target), features + [target]).agg(*aggs)
     entries = []
     for i, f in enumerate(features):
         fields = _regression_fields(
