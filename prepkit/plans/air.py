@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prepkit.operators.cleaning import nans_to_nulls
 from prepkit.operators.stats import correlation_matrix
 from prepkit.operators.wavelet import haar_decompose, stack_columns
-from prepkit.plans.foot import _correlation_sql
+from prepkit.plans.sql_templates import correlation_sql
 from prepkit.sources.tables import POLLUTANTS, read_table
 
 LEVELS = 12
@@ -59,5 +59,5 @@ STATION_CORRELATION_SQL = (
     "WITH t AS (SELECT station_code, "
     + ", ".join(f"CASE WHEN isnan({p}) THEN NULL ELSE {p} END AS {p}" for p in POLLUTANTS)
     + " FROM air_readings) "
-    + _correlation_sql("t", POLLUTANTS, by="station_code")
+    + correlation_sql("t", POLLUTANTS, by="station_code")
 )

@@ -10,7 +10,7 @@ from prepkit.operators.models import pca_variance
 from prepkit.operators.scaling import min_max_scale as scale_min_max
 from prepkit.operators.scaling import z_score
 from prepkit.operators.stats import correlation_matrix
-from prepkit.plans.foot import _correlation_sql
+from prepkit.plans.sql_templates import correlation_sql
 from prepkit.sources.tables import BROKER_RATIOS, read_table
 
 VARIANCE_TARGET = 0.95
@@ -43,7 +43,7 @@ def correlation_matrix_ratios(spark: SparkSession, base: str) -> DataFrame:
     return correlation_matrix(_ratios(spark, base), BROKER_RATIOS)
 
 
-RATIO_CORRELATION_SQL = _correlation_sql("broker_ratios", BROKER_RATIOS)
+RATIO_CORRELATION_SQL = correlation_sql("broker_ratios", BROKER_RATIOS)
 
 
 def _standardised(spark: SparkSession, base: str) -> DataFrame:
