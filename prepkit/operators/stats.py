@@ -7,13 +7,14 @@ partial aggregation serves any number of column pairs and groups.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import bin_index, nan_to_null
-from prepkit.functions.distributions import chi2_sf_col, t_two_sided_p_col
+from prepkit.functions.distributions import chi2_sf_col, t_two_sided_p
 from prepkit.operators.joins import first_row, join_small
 
 # Largest number of categories of the smaller side of a dense contingency table.
@@ -104,32 +105,42 @@ def select_candidates(
     return corr.select("feature", "r")
 
 
-def _regression_fields(n: Column, sxx: Column, syy: Column, sxy: Column,
-                       ax: Column, ay: Column) -> dict[str, Column]:
-    defined = (n >= 2) & (sxx > 0)
-    slope = F.when(defined, sxy / sxx)
-    intercept = F.when(defined, ay - sxy / sxx * ax)
-    r = _r(n, sxx, syy, sxy)
-    inferable = (n >= 3) & (sxx > 0)
-    stderr = F.when(
-        inferable & r.isNotNull(),
-        F.sqrt(F.greatest(F.lit(0.0), 1 - r * r) * syy / sxx / (n - 2)),
-    )
-    t = F.when(stderr > 0, slope / stderr)
-    p = F.when(stderr > 0, t_two_sided_p_col(t, n - 2)).when(stderr == 0, F.lit(0.0))
-    return {"slope": slope, "intercept": intercept, "r": r, "p_value": p, "stderr": stderr,
-            "n": n.cast("long")}
+def _regression_row(m: dict, tag: str) -> dict:
+    """Slope, intercept, r, p_value, stderr and n from pairwise moments."""
+    n = m.get(f"n_{tag}") or 0
+    sxx, syy, sxy = m.get(f"sxx_{tag}"), m.get(f"syy_{tag}"), m.get(f"sxy_{tag}")
+    ax, ay = m.get(f"ax_{tag}"), m.get(f"ay_{tag}")
+    out = {"slope": None, "intercept": None, "r": None, "p_value": None, "stderr": None, "n": int(n)}
+    if n >= 2 and sxx is not None and sxx > 0:
+        out["slope"] = sxy / sxx
+        out["intercept"] = ay - sxy / sxx * ax
+        if syy is not None and syy > 0:
+            out["r"] = sxy / math.sqrt(sxx * syy)
+    if n >= 3 and out["r"] is not None:
+        r = out["r"]
+        out["stderr"] = math.sqrt(max(0.0, 1 - r * r) * syy / sxx / (n - 2))
+        if out["stderr"] > 0:
+            out["p_value"] = t_two_sided_p(out["slope"] / out["stderr"], n - 2)
+        else:
+            out["p_value"] = 0.0
+    return out
+
+
+_REGRESSION_SCHEMA = (
+    "slope double, intercept double, r double, p_value double, stderr double, n bigint"
+)
 
 
 def linear_regression(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: slope, intercept, r, p_value, stderr and n of y on x.
 
     p_value is two-sided, from Student's t on slope / stderr with n - 2
-    degrees of freedom. Undefined values are NULL.
+    degrees of freedom. Undefined values are NULL. The moments come from one
+    distributed aggregate; the handful of numbers is finished on the driver.
     """
-    g = _as_doubles(df.select(x, y), [x, y]).agg(*_moment_aggs(x, y, "0"))
-    fields = _regression_fields(*(F.col(f"{k}_0") for k in ("n", "sxx", "syy", "sxy", "ax", "ay")))
-    return g.select(*[v.alias(k) for k, v in fields.items()])
+    m = first_row(_as_doubles(df.select(x, y), [x, y]).agg(*_moment_aggs(x, y, "0")))
+    row = _regression_row(m, "0")
+    return df.sparkSession.createDataFrame([tuple(row.values())], _REGRESSION_SCHEMA)
 
 
 def feature_regressions(df: DataFrame, features: list[str], target: str) -> DataFrame:
@@ -137,14 +148,9 @@ def feature_regressions(df: DataFrame, features: list[str], target: str) -> Data
     aggs = []
     for i, f in enumerate(features):
         aggs += _moment_aggs(f, target, str(i))
-    g = _as_doubles(df.select(*features, target), features + [target]).agg(*aggs)
-    entries = []
-    for i, f in enumerate(features):
-        fields = _regression_fields(
-            *(F.col(f"{k}_{i}") for k in ("n", "sxx", "syy", "sxy", "ax", "ay"))
-        )
-        entries.append(F.struct(F.lit(f).alias("feature"), *[v.alias(k) for k, v in fields.items()]))
-    return g.select(F.inline(F.array(*entries)))
+    m = first_row(_as_doubles(df.select(*features, target), features + [target]).agg(*aggs))
+    rows = [(f, *_regression_row(m, str(i)).values()) for i, f in enumerate(features)]
+    return df.sparkSession.createDataFrame(rows, "feature string, " + _REGRESSION_SCHEMA)
 
 
 def fitted_lines(df: DataFrame, key: str, features: list[str], target: str) -> DataFrame:

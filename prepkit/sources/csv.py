@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -56,9 +57,12 @@ def read_csv(
         .option("enforceSchema", False)
         .schema(with_corrupt)
         .csv(path)
+        # Parse once: both outputs come from the same materialised read, and
+        # Spark refuses raw scans that need only the corrupt-record column.
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     rows = raw.filter(F.col(CORRUPT).isNull()).select(*declared.fieldNames())
-    quarantine = raw.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"))
+    quarantine = raw.filter(F.col(CORRUPT).isNotNull()).withColumnRenamed(CORRUPT, "raw_line")
     return CsvRead(rows=rows, quarantine=quarantine)
 
 

@@ -137,3 +137,14 @@ def test_air_wavelet_matches_direct_version(spark, data_dir):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def test_distributed_chimerge_passes_match(spark, data_dir, monkeypatch):
+    base = f"{data_dir}/sf0.001"
+    rows = duckdb.sql(
+        f"SELECT region FROM '{base}/universities.parquet' "
+        "WHERE registered IS NOT NULL ORDER BY registered, record_id"
+    ).fetchall()
+    monkeypatch.setattr(discretize, "LOCAL_MERGE_CELLS", -1)
+    got = sorted(r[0] for r in universities.chimerge_cuts(spark, base).collect())
+    assert got == brute.chimerge_positions([r[0] for r in rows], chi2_sf)

@@ -38,7 +38,7 @@ def test_load_table_rerun_keeps_one_copy(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     first = ports.table_load_rerun(spark, base, table="rerun_check").count()
     again = ports.table_load_rerun(spark, base, table="rerun_check").count()
-    assert first == again == duck(base).sql("SELECT count(*) FROM port_traffic").fetchone()[0]
+    assert first == again == duck(base).sql("SELECT count(*) FROM port_traffic").fetchall()[0][0]
 
 
 def test_sentinel_round_trip(spark, data_dir):
