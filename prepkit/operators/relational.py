@@ -1,5 +1,6 @@
 """Relational building blocks: cubes, histograms, distinct counts, shares,
-top-n lists and positions within bins."""
+top-n lists, positions within bins, and generic projections, joins, pivots
+and unions."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import bin_index
-from prepkit.operators.joins import first_row
+from prepkit.operators.joins import first_row, join_small
 from prepkit.operators.ordering import sequence_number
 
 TOTAL_LABEL = "총계"  # label of a rolled-up dimension in cube output ("grand total")
@@ -139,3 +140,113 @@ def position_in_bin(df: DataFrame, x: str, key: str, width: int = 500,
     binned = df.filter(F.col(x).isNotNull()).withColumn(bin_name, bin_index(x, width))
     numbered = sequence_number(binned, [x, key], [bin_name], name=name)
     return numbered.withColumn(name, F.col(name) + 1)
+
+
+# ---------------------------------------------------------------------------
+# Generic projections, joins and set operations
+# ---------------------------------------------------------------------------
+
+def select_columns(df: DataFrame, names: list[str] | None = None,
+                   between: tuple[str, str] | None = None,
+                   positions: list[int] | None = None,
+                   rename: dict[str, str] | None = None) -> DataFrame:
+    """Project by names, by an inclusive range of names, or by positions; rename."""
+    cols = list(names or [])
+    if between is not None:
+        lo, hi = df.columns.index(between[0]), df.columns.index(between[1])
+        cols += df.columns[lo:hi + 1]
+    if positions is not None:
+        cols += [df.columns[i] for i in positions]
+    cols = cols or df.columns
+    rename = rename or {}
+    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in cols])
+
+
+def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
+    """Keep rows matching a condition (a Column or a SQL predicate)."""
+    return df.filter(F.expr(condition) if isinstance(condition, str) else condition)
+
+
+def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
+    """Assign new values to columns in the rows matching ``condition``."""
+    return df.withColumns(
+        {c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()}
+    )
+
+
+def inner_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Multi-key equi-join."""
+    return left.join(right, on, "inner")
+
+
+def left_join_fill(left: DataFrame, right: DataFrame, on: list[str], defaults: dict) -> DataFrame:
+    """Left outer join; columns of unmatched rows take the given defaults."""
+    joined = left.join(right, on, "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def take_rows(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of ``df`` whose key appears in ``keys`` (a semi join)."""
+    return df.join(keys.select(*on).distinct(), on, "left_semi")
+
+
+def concat_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Put two tables aligned on ``key`` side by side (full outer join)."""
+    return left.join(right, key, "full")
+
+
+def group_aggregate(df: DataFrame, by: list[str], aggs: dict[str, Column]) -> DataFrame:
+    """Grouped (or, with no keys, global) aggregates."""
+    exprs = [v.alias(k) for k, v in aggs.items()]
+    return df.groupBy(*by).agg(*exprs) if by else df.agg(*exprs)
+
+
+def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct combinations of ``cols``."""
+    return df.select(*cols).distinct()
+
+
+def pivot_conditional(df: DataFrame, key: list[str], tag: str, tags: list, value: str) -> DataFrame:
+    """Long to wide: one column per tag holding min(value) of that tag."""
+    return df.groupBy(*key).pivot(tag, tags).agg(F.min(value))
+
+
+def partition_aggregate(df: DataFrame, by: list[str], aggs: dict[str, Column]) -> DataFrame:
+    """Attach each row's group aggregates (as a window would), computed by a
+    partial aggregation and a checked broadcast join, so a group holding most
+    rows is never gathered into one task."""
+    stats = df.groupBy(*by).agg(*[v.alias(k) for k, v in aggs.items()])
+    return join_small(df, stats, by, "left")
+
+
+def partition_row_number(df: DataFrame, by: list[str], order_by: list[str],
+                         name: str = "row_number") -> DataFrame:
+    """1-based position within each group in ``order_by`` order (which must be total)."""
+    return sequence_number(df, order_by, by, name=name).withColumn(name, F.col(name) + 1)
+
+
+def counts_with_total(df: DataFrame, by: list[str], name: str = "count") -> DataFrame:
+    """Group counts with the overall count attached as ``total``."""
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
+    total = first_row(counts.agg(F.sum(name).alias("t"))).get("t") or 0
+    return counts.withColumn("total", F.lit(total).cast("long"))
+
+
+def sort_rows(df: DataFrame, by: list[str]) -> DataFrame:
+    """Ascending sort with NULLs last."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in by])
+
+
+def head(df: DataFrame, order_by: list[str], n: int = 10) -> DataFrame:
+    """The first n rows in ``order_by`` order."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def union_all(frames: list[DataFrame], tag: str | None = None, tags: list[str] | None = None) -> DataFrame:
+    """Bag union by column name, optionally tagging each row with its branch."""
+    out = None
+    for i, f in enumerate(frames):
+        if tag is not None:
+            f = f.withColumn(tag, F.lit(tags[i] if tags else str(i)))
+        out = f if out is None else out.unionByName(f)
+    return out

@@ -6,6 +6,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from prepkit.functions.distributions import chi2_sf, t_two_sided_p
@@ -148,3 +149,24 @@ def test_distributed_chimerge_passes_match(spark, data_dir, monkeypatch):
     monkeypatch.setattr(discretize, "LOCAL_MERGE_CELLS", -1)
     got = sorted(r[0] for r in universities.chimerge_cuts(spark, base).collect())
     assert got == brute.chimerge_positions([r[0] for r in rows], chi2_sf)
+
+
+def test_relational_helpers(spark):
+    from prepkit.operators import relational as R
+    df = spark.createDataFrame([(1, "a", 5), (2, "a", None), (3, "b", 7)], "k long, g string, v long")
+    assert R.select_columns(df, between=("g", "v")).columns == ["g", "v"]
+    assert R.select_columns(df, positions=[0], rename={"k": "key"}).columns == ["key"]
+    upd = R.update_where(df, F.col("v").isNull(), {"v": F.lit(0).cast("long")})
+    assert sorted(r["v"] for r in upd.collect()) == [0, 5, 7]
+    sizes = R.partition_aggregate(df, ["g"], {"n": F.count(F.lit(1))})
+    assert {r["k"]: r["n"] for r in sizes.collect()} == {1: 2, 2: 2, 3: 1}
+    rn = R.partition_row_number(df, ["g"], ["k"])
+    assert {r["k"]: r["row_number"] for r in rn.collect()} == {1: 1, 2: 2, 3: 1}
+    wide = R.pivot_conditional(df, ["g"], "k", [1, 3], "v")
+    assert {r["g"]: (r["1"], r["3"]) for r in wide.collect()} == {"a": (5, None), "b": (None, 7)}
+    both = R.union_all([df.limit(1), df.limit(1)], tag="branch", tags=["x", "y"])
+    assert sorted(r["branch"] for r in both.collect()) == ["x", "y"]
+    filled = R.left_join_fill(df.select("g"), df.groupBy("g").count().filter("g = 'a'"), ["g"], {"count": 0})
+    assert sorted(r["count"] for r in filled.collect()) == [0, 2, 2]
+    assert R.take_rows(df, df.filter("k = 3").select("k"), ["k"]).count() == 1
+    assert R.counts_with_total(df, ["g"]).select("total").distinct().first()[0] == 3
