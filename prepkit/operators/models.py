@@ -7,18 +7,22 @@ cluster centres, or the nodes of a shallow tree. Rows stay distributed.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.operators.joins import first_row
+
+# Ship this module's code with the pandas functions, so Python workers need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------------------
 # Principal components
@@ -39,15 +43,46 @@ class PCAFit:
 
 
 def covariance_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
-    """Population covariance matrix of ``cols`` (rows must be complete), one pass."""
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    row = first_row(df.agg(*[F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]))
+    """Population covariance matrix of ``cols`` over complete rows.
+
+    Each task multiplies its Arrow batches into a partial Gram matrix, column
+    sums and a count (NumPy); Spark sums those d x d partials, and only the
+    summed matrix reaches the driver.
+    """
     d = len(cols)
-    cov = np.zeros((d, d))
-    for i, j in pairs:
-        v = row.get(f"c{i}_{j}")
-        cov[i, j] = cov[j, i] = 0.0 if v is None else v
-    return cov
+
+    def partial(batches):
+        gram = np.zeros((d, d))
+        sums = np.zeros(d)
+        n = 0
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64")
+            gram += x.T @ x
+            sums += x.sum(axis=0)
+            n += len(x)
+        i = np.concatenate([np.repeat(np.arange(d), d), np.arange(d), [-1]])
+        j = np.concatenate([np.tile(np.arange(d), d), np.full(d, -1), [-1]])
+        v = np.concatenate([gram.ravel(), sums, [float(n)]])
+        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "v": v})
+
+    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
+        partial, "i int, j int, v double"
+    )
+    cells = parts.groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
+    gram = np.zeros((d, d))
+    sums = np.zeros(d)
+    n = 0.0
+    for r in cells:
+        if r["i"] >= 0 and r["j"] >= 0:
+            gram[r["i"], r["j"]] = r["v"]
+        elif r["i"] >= 0:
+            sums[r["i"]] = r["v"]
+        else:
+            n = r["v"]
+    if n == 0:
+        return np.zeros((d, d))
+    mean = sums / n
+    return gram / n - np.outer(mean, mean)
 
 
 def fit_pca(standardised: DataFrame, cols: list[str], threshold: float = 0.95) -> PCAFit:
