@@ -167,25 +167,36 @@ def _centres(assigned: DataFrame, cols: list[str], k: int, old: list[list[float]
 
 def kmeans_labels(
     df: DataFrame, key: str, cols: list[str], k: int = 10, seed: int = 0,
-    max_polish: int = 100,
+    max_iter: int = 1000, max_polish: int = 20,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster complete rows of ``cols`` (unscaled) into k groups.
 
-    MLlib's k-means (k-means|| start) finds the clustering; Lloyd steps then
-    continue until the centres are exactly the means of their members, so
-    every row is nearest to its own centre. An empty cluster is re-seeded
-    with the row farthest from its centre. Returns (key, cluster) and
-    (cluster, size).
+    MLlib's k-means (k-means|| start) runs Lloyd iterations with zero
+    tolerance, i.e. until no centre moves: every centre is then the mean of
+    its members and every row is nearest to its own centre. Labels come
+    from the model's own prediction. Should the iteration cap be reached
+    first, further Lloyd steps continue from the model's centres. Returns
+    (key, cluster) and (cluster, size).
     """
-    rows = df.select(key, *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(
-        rows.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
-    )
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=30).fit(vec)
+    rows = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(rows).select(
+        key, *cols, "_features"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=max_iter, tol=0.0).fit(vec)
+    if model.summary.numIter < max_iter and len(model.clusterCenters()) == k:
+        labels = model.transform(vec).select(key, F.col("prediction").cast("int").alias("cluster"))
+    else:
+        labels = _polish(vec.select(key, *cols), key, cols, k, model, max_polish)
+    size_df = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels, size_df
+
+
+def _polish(rows: DataFrame, key: str, cols: list[str], k: int, model, max_polish: int) -> DataFrame:
+    """Lloyd steps from the model's centres until they stop moving; an empty
+    cluster is re-seeded with the row farthest from its centre."""
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centres) < k:
         centres.append(list(centres[-1]))
-    sizes = [0] * k
     for _ in range(max_polish):
         assigned = rows.withColumn("cluster", _nearest(cols, centres))
         new, sizes = _centres(assigned, cols, k, centres)
@@ -208,9 +219,7 @@ def kmeans_labels(
         centres = new
         if shift <= 1e-12 * scale:
             break
-    labels = rows.select(key, _nearest(cols, centres).cast("int").alias("cluster"))
-    size_df = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return labels, size_df
+    return rows.select(key, _nearest(cols, centres).cast("int").alias("cluster"))
 
 
 # ---------------------------------------------------------------------------
