@@ -8,9 +8,10 @@ holds most of them (the order keys must end in a unique key). Each range
 partition numbers its rows locally; per-partition counts (one small row per
 partition and group) give the offsets that make the numbering global.
 
-The range partition of every row is pinned by a checkpoint, so the counting
-pass and the numbering pass always see the same assignment, even if tasks are
-retried after an executor is lost.
+The sorted partitions are pinned by a checkpoint, so the counting pass and the
+numbering pass always see the same rows in the same places, even if tasks are
+retried after an executor is lost. Pass only the columns that are needed: all
+of them are written to that checkpoint.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepkit.operators.joins import join_small
 from prepkit.sources.catalog import scratch_dir
 
 _PID = "_range_part"
+_AT = "_range_place"
 
 
 def sequence_number(
@@ -47,39 +48,43 @@ def sequence_number(
     keys = groups + list(order_by)
 
     ranged = (
-        df.repartitionByRange(n_parts, *keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
+        df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    )
+    # The generated id holds the partition in its upper bits and the row's place in the lower 33.
+    placed = ranged.withColumn(_AT, F.monotonically_increasing_id()).withColumn(
+        _PID, F.shiftright(_AT, 33)
     )
 
-    per_part = ranged.groupBy(_PID, *groups).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums]
+    per_part = placed.groupBy(_PID, *groups).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(_AT).alias("_first"),
+        *[F.sum(c).alias(f"_s_{c}") for c in sums],
     )
-    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(
+    before = Window.partitionBy(*(groups or [F.lit(0)])).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = per_part.select(
         _PID,
         *groups,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_off"),
         *[
             F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_soff_{c}")
             for c in sums
         ],
     )
+    if not groups:
+        offsets = F.broadcast(offsets)  # one row per partition
 
-    local = Window.partitionBy(_PID, *groups).orderBy(*order_by)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
-    for c in sums:
-        numbered = numbered.withColumn(f"_lsum_{c}", F.sum(c).over(running))
+    if sums:
+        running = Window.partitionBy(_PID, *groups).orderBy(_AT).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        placed = placed.withColumns({f"_lsum_{c}": F.sum(c).over(running) for c in sums})
 
-    out = join_small(numbered, offsets, [_PID, *groups])
-    out = out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+    out = placed.join(offsets, [_PID, *groups]).withColumn(name, F.col("_off") + F.col(_AT))
     for c in sums:
         out = out.withColumn(f"{c}_cum", F.col(f"_soff_{c}") + F.col(f"_lsum_{c}"))
-    drop = [_PID, "_off", "_local"] + [f"_soff_{c}" for c in sums] + [f"_lsum_{c}" for c in sums]
-    return out.drop(*drop)
+    return out.drop(_PID, _AT, "_off", *[f"_soff_{c}" for c in sums], *[f"_lsum_{c}" for c in sums])
 
 
 def group_sizes(df: DataFrame, partition_by: list[str], name: str = "size") -> DataFrame:

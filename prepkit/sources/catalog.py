@@ -22,8 +22,9 @@ def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only a session without one, such as a local test
-    session, gets a private temporary folder here.
+    checkpoint directory). A local session without one gets a private
+    temporary folder; on a cluster that folder would differ on every machine,
+    so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,6 +33,8 @@ def scratch_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="prepkit-"))
     return sc.getCheckpointDir()
