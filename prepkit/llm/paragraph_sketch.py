@@ -7,9 +7,10 @@ are subtracted cell by cell, which cancels all shared paragraphs. Cells with a
 single digest left reveal it; taking it out of its other cells reveals more,
 until the table is empty and every difference is known.
 
-If too much differs for one table, larger sketches are tried, made of several
-such tables among which the digests are dealt. So the work follows the number of
-paragraphs, also for very long texts.
+One table resolves a few differences. Longer texts are compared by larger
+sketches, made of several such tables among which the digests are dealt, so the
+work follows the number of paragraphs. If a table can't be emptied, a sketch
+with twice as many is tried.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 _PARAGRAPH_END = r"(?<=[.!?\n])"
 # Cells of a table, in three equal parts of which each has one cell for a digest.
 CELLS = 24
-_PART = CELLS // 3
+_PART = CELLS // 3  # a power of two
 # Tables per section; a text is first split into sections, then into tables.
 _SECTION = 64
 # Differences that a table is expected to resolve, and how often it is tried with more tables.
@@ -45,7 +46,7 @@ def paragraph_digests(text: Column) -> Column:
 
 def _cell(digest: Column, part: int) -> Column:
     """The cell, counted within its part, that holds a digest."""
-    return F.shiftrightunsigned(digest, 8 + 12 * part) % _PART
+    return F.shiftrightunsigned(digest, 8 + 12 * part).bitwiseAND(F.lit(_PART - 1).cast("long"))
 
 
 def _in_cell(digest: Column, index: Column) -> Column:
@@ -64,14 +65,18 @@ def _changed(cell: Column, digest: Column, by: Column) -> Column:
 
 def sketch(digests: Column) -> Column:
     """The table of a set of digests, an array of cells (count, digest, check)."""
-    zero = F.lit(0).cast("long")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     empty = F.struct(zero.alias("count"), zero.alias("digest"), zero.alias("check"))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(CELLS - 1)),
-        lambda i: F.aggregate(
-            F.filter(digests, lambda d: _in_cell(d, i)), empty, lambda cell, d: _changed(cell, d, F.lit(1).cast("long"))
-        ),
-    )
+
+    def cells(part: int) -> Column:
+        return F.transform(
+            F.sequence(zero, F.lit(_PART - 1).cast("long")),
+            lambda i: F.aggregate(
+                F.filter(digests, lambda d: _cell(d, part) == i), empty, lambda cell, d: _changed(cell, d, one)
+            ),
+        )
+
+    return F.concat(*map(cells, range(3)))
 
 
 def fingerprint(digests: Column) -> Column:
@@ -171,7 +176,7 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
             lambda known, i: F.coalesce(known, _dealt_difference(sides, expected * F.pow(2, i).cast("long") + i)),
         )
         compared = F.size(F.array_except(sides["a"], sides["b"])) + F.size(F.array_except(sides["b"], sides["a"]))
-        return F.coalesce(_table_difference(sides["a"], sides["b"]), larger, compared)
+        return F.coalesce(F.when(expected == 1, _table_difference(sides["a"], sides["b"])), larger, compared)
 
     return _let(F.struct(a.alias("a"), b.alias("b")), found)
 
