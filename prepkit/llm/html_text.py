@@ -1,7 +1,7 @@
 """Main text of web pages by aligning pages of one host.
 
 Pages of a host are made from one template. Each page's element tree is aligned
-with that of the host's shortest page by simple tree matching, which finds the
+with that of the host's shortest page (the shortest with the longest) by simple tree matching, which finds the
 largest set of matching elements that keeps parents and order. What matches
 with equal text belongs to the template; what differs is a slot that the site
 fills. The content is the element that holds all filled slots, apart from
@@ -234,18 +234,20 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     empty pages, and pages without text, give an empty string. Repeated rows stay.
     """
     pages = pages.withColumn("_host", F.coalesce(F.try_parse_url(F.col(url_column), F.lit("HOST")), F.lit("")))
-    shortest = (
+    sized = F.struct(F.length(html_column), F.col(html_column).alias("html"))
+    references = (
         pages.filter(F.length(html_column) > 0)
         .groupBy("_host")
-        .agg(F.min(F.struct(F.length(html_column), F.col(html_column).alias("html")))["html"].alias("_other"))
+        .agg(F.min(sized)["html"].alias("_shortest"), F.max(sized)["html"].alias("_longest"))
     )
+    other = F.when(F.col(html_column) == F.col("_shortest"), F.col("_longest")).otherwise(F.col("_shortest"))
 
     @F.pandas_udf("string")
     def text(html: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([main_text(x, y) for x, y in zip(html, other, strict=True)], dtype="object")
 
     return (
-        pages.join(shortest, "_host", "left")
-        .withColumn("text", text(F.col(html_column), F.col("_other")))
-        .drop("_host", "_other")
+        pages.join(references, "_host", "left")
+        .withColumn("text", text(F.col(html_column), other))
+        .drop("_host", "_shortest", "_longest")
     )

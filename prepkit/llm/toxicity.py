@@ -82,7 +82,7 @@ class LexiconAutomaton:
             if state < 0:
                 return None
         ends = [(edits, self.term_at[node]) for node, edits in self.states[state] if self.term_at[node]]
-        ends = [(e, t) for e, t in ends if not e or min(len(t), len(word)) >= self.fuzzy_from]
+        ends = [(e, t) for e, t in ends if not e or len(t) >= self.fuzzy_from]
         if not ends:
             return None
         edits, term = min(ends)
