@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-16
+_EPS = 1e-15
 _TINY = 1e-300
 _MAX_ITER = 100000
 
@@ -37,6 +37,8 @@ def _gamma_p_series(a: float, x: float) -> float:
         total += term
         if abs(term) < abs(total) * _EPS:
             break
+    else:
+        raise ArithmeticError(f"the tail probability did not converge at {x}")
     return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
 
 
@@ -60,6 +62,8 @@ def _gamma_q_fraction(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"the tail probability did not converge at {x}")
     return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 
 
@@ -120,6 +124,8 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"the tail probability did not converge at {x}")
     return h
 
 

@@ -12,12 +12,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import nan_to_null
-from prepkit.functions.distributions import chi2_sf
 from prepkit.operators.joins import first_row, join_small
 from prepkit.operators.ordering import sequence_number
 from prepkit.operators.stats import chi_square_from_counts
@@ -174,57 +172,6 @@ def interval_chi_square(ranked: DataFrame, label: str, size: int = 30,
     return pair_tests(counts, label, "k", k_max, p_threshold)
 
 
-# Largest (interval, label) count table that is merged on the driver; beyond
-# it every pass runs as distributed Spark jobs.
-LOCAL_MERGE_CELLS = 200_000
-
-
-def _pair_p_value(left: dict, right: dict) -> float | None:
-    """Chi-square p-value of a 2 x c table over the labels present in the pair."""
-    labels = set(left) | set(right)
-    ra, rb = sum(left.values()), sum(right.values())
-    n = ra + rb
-    q = 0.0
-    for lab in labels:
-        col = left.get(lab, 0) + right.get(lab, 0)
-        for side, total in ((left, ra), (right, rb)):
-            o = side.get(lab, 0)
-            if o:
-                q += o * o / (total * col)
-    dof = len(labels) - 1
-    return chi2_sf(q * n - n, dof) if dof > 0 else None
-
-
-def merge_interval_counts(counts: list[tuple[int, str, int]], k_max: int,
-                          p_threshold: float = 0.35) -> list[int]:
-    """ChiMerge passes over aggregated (interval, label, count) rows; returns
-    the live interval starts. Each pass tests the disjoint pairs (0,1),
-    (2,3), ... of the live intervals and merges those with p > p_threshold."""
-    per = {k: {} for k in range(k_max)}
-    for k, lab, c in counts:
-        per[k][lab] = per[k].get(lab, 0) + c
-    live = [(k, per[k]) for k in range(k_max)]
-    while True:
-        merged = False
-        nxt = []
-        for t in range(0, len(live) - 1, 2):
-            (s1, c1), (s2, c2) = live[t], live[t + 1]
-            p = _pair_p_value(c1, c2)
-            if p is not None and p > p_threshold:
-                joined = dict(c1)
-                for lab, c in c2.items():
-                    joined[lab] = joined.get(lab, 0) + c
-                nxt.append((s1, joined))
-                merged = True
-            else:
-                nxt += [(s1, c1), (s2, c2)]
-        if len(live) % 2:
-            nxt.append(live[-1])
-        live = nxt
-        if not merged:
-            return [s for s, _ in live]
-
-
 def chimerge_boundaries(ranked: DataFrame, label: str, size: int = 30,
                         p_threshold: float = 0.35) -> DataFrame:
     """Live interval starts (in units of ``size`` ranks) after ChiMerge converges,
@@ -238,13 +185,6 @@ def chimerge_boundaries(ranked: DataFrame, label: str, size: int = 30,
     counts, k_max = base_interval_counts(ranked, label, size)
     live = counts.withColumnRenamed("k", "start").checkpoint(eager=True)
     final = spark.createDataFrame([(k_max * size,)], "boundary bigint")
-    cells = live.count()
-    if cells <= LOCAL_MERGE_CELLS:
-        # The aggregated counts are model-sized: sweep them locally.
-        rows = [(r["start"], r[label], r["observed"]) for r in live.collect()]
-        starts = merge_interval_counts(rows, k_max, p_threshold)
-        local = spark.createDataFrame([(s * size,) for s in starts], "boundary bigint")
-        return local.unionByName(final).distinct()
     n_live = k_max
     while n_live >= 2:
         starts = live.select("start").distinct()
@@ -252,7 +192,7 @@ def chimerge_boundaries(ranked: DataFrame, label: str, size: int = 30,
         with_ord = join_small(live, ords, "start")
         tests = pair_tests(with_ord.select("ord", label, "observed"), label, "ord", n_live, p_threshold)
         merged = tests.filter(F.col("merge")).select((F.col("left") + 1).alias("ord"), F.col("left"))
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        merged = merged.checkpoint()
         m = merged.count()
         if m == 0:
             break

@@ -1,33 +1,16 @@
-"""Joins whose small side is broadcast only behind a size check."""
+"""Joins with statistics, and single-row aggregates."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``big`` with a side that is usually small (statistics per group).
 
-    The small side is materialised once and counted; it is broadcast only if
-    it has at most ``max_rows`` rows. Beyond that the join falls back to a
-    shuffle join, where adaptive execution splits skewed partitions. A
-    broadcast join never shuffles ``big``, so a hot key in ``big`` cannot
-    overload one task.
+    Adaptive execution broadcasts the small side if its measured size allows,
+    and otherwise shuffles both and splits skewed partitions.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
     return big.join(small, on, how)
 
 

@@ -77,10 +77,11 @@ def stratified_sample(
             .filter(F.col(_U) < threshold)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        found = cand.groupBy(stratum).agg(F.count(F.lit(1)).alias("_c"))
+        # From the quotas' side, so that a stratum without any candidate counts as short too.
         short = (
-            cand.groupBy(stratum, "_q", "_cnt")
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .filter(F.col("_c") < F.least(F.col("_q"), F.col("_cnt")))
+            quotas.join(found, stratum, "left")
+            .filter(F.coalesce("_c", F.lit(0)) < F.least("_q", "_cnt"))
             .count()
         )
         if short == 0 or widen > 1e12:

@@ -17,9 +17,6 @@ from prepkit.functions.columns import bin_index, nan_to_null
 from prepkit.functions.distributions import chi2_sf_col, t_two_sided_p
 from prepkit.operators.joins import first_row, join_small
 
-# Largest number of categories of the smaller side of a dense contingency table.
-MAX_CATEGORIES = 10_000
-
 
 def _as_doubles(df: DataFrame, cols: list[str]) -> DataFrame:
     """Cast to double once, NaN folded into NULL, before the aggregates."""
@@ -193,27 +190,20 @@ def contingency_table(df: DataFrame, a: str, b: str) -> DataFrame:
 
     Unseen pairs have observed 0; expected = total(a) * total(b) / n. The
     counts come from one partial aggregation; the margins come from those
-    counts. The categories of ``b`` are gathered (checked against
-    ``MAX_CATEGORIES``) and expanded next to each category of ``a``.
+    counts. One row with all categories of ``b`` is put next to each category
+    of ``a``. Without a complete pair the table is empty.
     """
-    counts = pair_counts(df, a, b).persist()
+    counts = pair_counts(df, a, b)
     ra = counts.groupBy(a).agg(F.sum("observed").alias("_ra"))
     cb = counts.groupBy(b).agg(F.sum("observed").alias("_cb"))
-    cats = cb.limit(MAX_CATEGORIES + 1).collect()
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError(f"{b} has more than {MAX_CATEGORIES} categories")
-    n = sum(r["_cb"] for r in cats)
-    b_type = df.schema[b].dataType
-    grid = ra.select(
-        a, "_ra",
-        F.inline(F.array(*[F.struct(F.lit(r[b]).cast(b_type).alias(b), F.lit(r["_cb"]).alias("_cb"))
-                           for r in cats])),
-    )
+    columns = cb.agg(F.collect_list(F.struct(b, "_cb")).alias("_columns"), F.sum("_cb").alias("_n"))
+    grid = ra.withColumn("_all", F.lit(1)).join(columns.withColumn("_all", F.lit(1)), "_all")
+    grid = grid.select(a, "_ra", "_n", F.inline("_columns"))
     table = join_small(grid, counts, [a, b], "left")
     return table.select(
         a, b,
         F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
-        (F.col("_ra") * F.col("_cb") / F.lit(float(n))).alias("expected"),
+        (F.col("_ra").cast("double") * F.col("_cb") / F.col("_n")).alias("expected"),
     )
 
 
@@ -230,7 +220,8 @@ def chi_square_from_counts(counts: DataFrame, a: str, b: str, by: list[str] | No
     ra = counts.groupBy(*by, a).agg(F.sum("observed").alias("_ra"))
     cb = counts.groupBy(*by, b).agg(F.sum("observed").alias("_cb"))
     cells = join_small(join_small(counts, ra, [*by, a]), cb, [*by, b])
-    q = F.col("observed") * F.col("observed") / (F.col("_ra") * F.col("_cb"))
+    observed = F.col("observed").cast("double")
+    q = observed * observed / (F.col("_ra").cast("double") * F.col("_cb"))
     if by:
         rows = ra.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.sum("_ra").alias("_n"))
         cols = cb.groupBy(*by).agg(F.count(F.lit(1)).alias("_cols"))

@@ -65,14 +65,15 @@ def read_decoded_counts(spark: SparkSession, table: str) -> DataFrame:
 def sentinel_roundtrip(spark: SparkSession, base: str, table: str = "university_counts_encoded") -> DataFrame:
     """Store the counts with NULL encoded as -1 (for a store without NULL).
 
-    Returns the encoded rows as stored; ``read_decoded_counts`` reads them
-    back with -1 decoded to NULL. Real counts are never negative, so the
-    round trip is exact.
+    Returns the encoded rows as stored, after reading them back, decoding -1 to
+    NULL and comparing the result with the input. Real counts are never
+    negative, so a difference means a damaged store and is an error.
     """
-    encoded = null_to_sentinel(
-        _universities(spark, base).select("record_id", *UNIVERSITY_COUNTS), UNIVERSITY_COUNTS
-    )
-    return write_table(encoded, table)
+    counts = _universities(spark, base).select("record_id", *UNIVERSITY_COUNTS)
+    stored = write_table(null_to_sentinel(counts, UNIVERSITY_COUNTS), table)
+    if read_decoded_counts(spark, table).exceptAll(counts).take(1):
+        raise ValueError(f"{table} does not decode to the counts that were stored")
+    return stored
 
 
 SENTINEL_ENCODED_SQL = """

@@ -140,13 +140,12 @@ def test_air_wavelet_matches_direct_version(spark, data_dir):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
 
 
-def test_distributed_chimerge_passes_match(spark, data_dir, monkeypatch):
+def test_chimerge_passes_match(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     rows = duckdb.sql(
         f"SELECT region FROM '{base}/universities.parquet' "
         "WHERE registered IS NOT NULL ORDER BY registered, record_id"
     ).fetchall()
-    monkeypatch.setattr(discretize, "LOCAL_MERGE_CELLS", -1)
     got = sorted(r[0] for r in universities.chimerge_cuts(spark, base).collect())
     assert got == brute.chimerge_positions([r[0] for r in rows], chi2_sf)
 
@@ -170,3 +169,30 @@ def test_relational_helpers(spark):
     assert sorted(r["count"] for r in filled.collect()) == [0, 2, 2]
     assert R.take_rows(df, df.filter("k = 3").select("k"), ["k"]).count() == 1
     assert R.counts_with_total(df, ["g"]).select("total").distinct().first()[0] == 3
+
+
+def test_chi_square_of_counts_beyond_billions(spark):
+    from prepkit.operators import stats
+    n = 4_000_000_000
+    counts = spark.createDataFrame(
+        [("x", "u", n), ("x", "v", 2 * n), ("y", "u", 2 * n), ("y", "v", n)], "a string, b string, observed long"
+    )
+    row = stats.chi_square_from_counts(counts, "a", "b").first().asDict()
+    assert any(v == pytest.approx(6 * n / 9, rel=1e-6) for v in row.values() if isinstance(v, float))
+
+
+def test_contingency_table_without_a_complete_pair_is_empty(spark):
+    from prepkit.operators import stats
+    rows = spark.createDataFrame([("x", None), (None, "u")], "a string, b string")
+    assert stats.contingency_table(rows, "a", "b").collect() == []
+
+
+def test_a_stratum_without_candidates_is_drawn_again(spark, monkeypatch):
+    from prepkit.operators import sampling
+    rows = spark.range(4000).withColumn("part", (F.col("id") < 2000).cast("int"))
+    # Hashes that are all large in one stratum leave it without candidates at first.
+    monkeypatch.setattr(
+        sampling, "uniform", lambda key, seed: F.when(F.col(key) < 2000, 0.9 + F.col(key) / 1e5).otherwise(F.col(key) / 4000)
+    )
+    picked = sampling.stratified_sample(rows, "part", "id", 20)
+    assert {r["part"]: r["count"] for r in picked.groupBy("part").count().collect()} == {0: 10, 1: 10}
