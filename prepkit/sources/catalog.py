@@ -2,9 +2,8 @@
 
 Tables are external Parquet tables in the catalog, stored under the shared
 folder the cluster names in ``spark.checkpoint.dir``. Loads are idempotent:
-an existing table is emptied and refilled by one ``INSERT OVERWRITE`` whose
-output is committed atomically, so a run stopped part way leaves the previous
-contents, and a rerun leaves exactly one copy of the rows.
+an existing table is emptied and refilled by one ``INSERT OVERWRITE``. A run
+stopped part way may leave it empty; a rerun leaves exactly one copy of the rows.
 """
 
 from __future__ import annotations
