@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepkit.llm.rows import ROW, numbered_rows
+
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -240,6 +242,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
         .groupBy("_host")
         .agg(F.min(sized)["html"].alias("_shortest"), F.max(sized)["html"].alias("_longest"))
     )
+    # Read back from storage, they are not dealt by host yet, which lets Spark split a host with very many pages.
+    references = numbered_rows(references).drop(ROW)
     other = F.when(F.col(html_column) == F.col("_shortest"), F.col("_longest")).otherwise(F.col("_shortest"))
 
     @F.pandas_udf("string")
