@@ -8,6 +8,9 @@ join (per-class statistics), and a single projection does the filling.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -147,3 +150,19 @@ def sentinel_to_null(df: DataFrame, cols: list[str], value: int = -1) -> DataFra
     """Decode ``value`` back to NULL."""
     types = dict(df.dtypes)
     return df.withColumns({c: F.nullif(F.col(c), F.lit(value).cast(types[c])) for c in cols})
+
+
+def spelling_table(df: DataFrame, c: str, count: str = "rows") -> DataFrame:
+    """(spelling, repaired, count): each stored spelling of text column ``c``, its
+    composed Unicode form (NFC) without outer white space, and its rows.
+
+    Spark has no function for composed Unicode, so Python does it, once per
+    spelling rather than once per row.
+    """
+
+    @F.pandas_udf("string")
+    def repair(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip())
+
+    spellings = df.groupBy(F.col(c).alias("spelling")).agg(F.count(F.lit(1)).alias(count))
+    return spellings.select("spelling", repair("spelling").alias("repaired"), count)

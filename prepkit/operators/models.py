@@ -136,6 +136,55 @@ def pca_scores(standardised: DataFrame, key: str, fit: PCAFit) -> DataFrame:
     return standardised.select(key, F.inline(F.array(*entries)))
 
 
+def component_grid(standardised: DataFrame, fit: PCAFit, components: int = 3, width: float = 0.5,
+                   name: str = "rows") -> DataFrame:
+    """Rows per cell (b1, b2, ...) of a grid over the first component scores.
+
+    Cell 0 is centred on score 0; only cells with rows are returned.
+    """
+    cells = []
+    for i in range(components):
+        score = sum((F.col(f) * F.lit(float(w)) for f, w in zip(fit.features, fit.components[i])), F.lit(0.0))
+        cells.append(F.floor(score / width + 0.5).cast("long").alias(f"b{i + 1}"))
+    return standardised.groupBy(*cells).agg(F.count(F.lit(1)).alias(name))
+
+
+# ---------------------------------------------------------------------------
+# Least squares on several features
+# ---------------------------------------------------------------------------
+
+
+def multiple_regression(standardised: DataFrame, features: list[str], target: str) -> DataFrame:
+    """(feature, coefficient, stderr, t_value, r_squared, n) of ``target`` on all
+    ``features`` at once, with an intercept.
+
+    Spark sums the covariance matrix of the standardised columns; the small
+    system is solved on the driver. All but feature and n are NULL where the fit
+    is undefined: too few rows, a constant or empty column, or features that
+    depend linearly on each other.
+    """
+    cols = features + [target]
+    counts = standardised.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(c) for c in cols]).first()
+    n, k = counts["n"], len(features)
+    undefined = [(f, None, None, None, None, n) for f in features]
+    rows = undefined
+    if n > k + 1 and all(counts[c] == n for c in cols):
+        cov = covariance_matrix(standardised, cols)
+        sxx, sxy, syy = cov[:k, :k], cov[:k, k], cov[k, k]
+        if syy > 0 and np.linalg.eigvalsh(sxx)[0] > 1e-10:
+            inverse = np.linalg.inv(sxx)
+            beta = inverse @ sxy
+            left = max(0.0, float(syy - beta @ sxy))  # residual sum of squares / n
+            errors = np.sqrt(left / (n - k - 1) * np.diag(inverse))
+            rows = [
+                (f, float(b), float(e), float(b / e) if e > 0 else None, float(1 - left / syy), n)
+                for f, b, e in zip(features, beta, errors)
+            ]
+    return standardised.sparkSession.createDataFrame(
+        rows, "feature string, coefficient double, stderr double, t_value double, r_squared double, n bigint"
+    )
+
+
 # ---------------------------------------------------------------------------
 # k-means
 # ---------------------------------------------------------------------------
@@ -167,15 +216,15 @@ def _centres(assigned: DataFrame, cols: list[str], k: int, old: list[list[float]
 
 def kmeans_labels(
     df: DataFrame, key: str, cols: list[str], k: int = 10, seed: int = 0,
-    max_iter: int = 1000, max_polish: int = 20,
+    max_iter: int = 1000,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster complete rows of ``cols`` (unscaled) into k groups.
 
     MLlib's k-means (k-means|| start) runs Lloyd iterations with zero
     tolerance, i.e. until no centre moves: every centre is then the mean of
     its members and every row is nearest to its own centre. Labels come
-    from the model's own prediction. Should the iteration cap be reached
-    first, further Lloyd steps continue from the model's centres. Returns
+    from the model's own prediction. If MLlib ends before that, Lloyd steps
+    continue from its centres until they no longer move. Returns
     (key, cluster) and (cluster, size).
     """
     rows = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
@@ -186,18 +235,18 @@ def kmeans_labels(
     if model.summary.numIter < max_iter and len(model.clusterCenters()) == k:
         labels = model.transform(vec).select(key, F.col("prediction").cast("int").alias("cluster"))
     else:
-        labels = _polish(vec.select(key, *cols), key, cols, k, model, max_polish)
+        labels = _polish(vec.select(key, *cols), key, cols, k, model)
     size_df = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return labels, size_df
 
 
-def _polish(rows: DataFrame, key: str, cols: list[str], k: int, model, max_polish: int) -> DataFrame:
+def _polish(rows: DataFrame, key: str, cols: list[str], k: int, model) -> DataFrame:
     """Lloyd steps from the model's centres until they stop moving; an empty
     cluster is re-seeded with the row farthest from its centre."""
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centres) < k:
         centres.append(list(centres[-1]))
-    for _ in range(max_polish):
+    while True:
         assigned = rows.withColumn("cluster", _nearest(cols, centres))
         new, sizes = _centres(assigned, cols, k, centres)
         empty = [i for i, s in enumerate(sizes) if s == 0]

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from prepkit.functions.columns import bin_index
 from prepkit.operators.joins import first_row, join_small
@@ -112,6 +113,43 @@ def count_distinct_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, nans, distinct_values, min_value and max_value.
+
+    NULL and NaN are no values; text compares exactly as stored. The number
+    range is NULL for columns that hold no numbers. One scan serves all columns.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    entries = []
+    for i, field in enumerate(df.schema):
+        c = F.col(f"`{field.name}`")
+        floating = isinstance(field.dataType, (DoubleType, FloatType))
+        value = F.when(~F.isnan(c), c + F.lit(0.0)) if floating else c  # adding 0.0 turns -0.0 into 0.0
+        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(value).alias(f"_d{i}"),
+                 (F.count_if(F.isnan(c)) if floating else F.lit(0)).cast("long").alias(f"_nan{i}")]
+        low = high = F.lit(None).cast("double")
+        if isinstance(field.dataType, NumericType):
+            aggs += [F.min(value).cast("double").alias(f"_lo{i}"), F.max(value).cast("double").alias(f"_hi{i}")]
+            low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        entries.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.col("_rows").alias("rows"),
+            (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"), F.col(f"_nan{i}").alias("nans"),
+            F.col(f"_d{i}").alias("distinct_values"), low.alias("min_value"), high.alias("max_value"),
+        ))
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
+def latest_rows(df: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
+    """Per key the row with the largest ``newest`` columns, all its columns as stored.
+
+    A partial aggregation keeps one row per key and task, so no key is ever
+    gathered or sorted. ``newest`` must tell the rows of a key apart.
+    """
+    rest = newest + [c for c in df.columns if c not in keys + newest]
+    top = df.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_row"))
+    return top.select(*keys, "_row.*").select(*keys, *[c for c in df.columns if c not in keys])
+
+
 def counts_with_share(df: DataFrame, by: list[str], name: str = "count") -> DataFrame:
     """Rows per group and the group's share of all rows."""
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))

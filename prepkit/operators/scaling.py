@@ -69,6 +69,27 @@ def z_score(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None,
     return df.withColumns(out)
 
 
+def fill_and_standardise(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Columns with missing values filled by the mean, then standardised.
+
+    One aggregate gives both steps their numbers: filling by the mean keeps the
+    mean and the sum of squares, so only the deviation's divisor grows. A filled
+    value becomes 0, and so does every value of a constant column; a column
+    without any present value stays NULL.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in cols:
+        x = nan_to_null(F.col(c).cast("double"))
+        aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"mean_{c}"), F.stddev_pop(x).alias(f"sd_{c}")]
+    s = first_row(df.agg(*aggs))
+    fit = {}
+    for c in cols:
+        fit[f"mean_{c}"], sd = s[f"mean_{c}"], s[f"sd_{c}"]
+        fit[f"sd_{c}"] = None if sd is None else sd * (s[f"n_{c}"] / s["_rows"]) ** 0.5
+    scaled = z_score(df, cols, fit=fit)
+    return scaled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols if s[f"n_{c}"]})
+
+
 def fit_decimal_scale(df: DataFrame, cols: list[str]) -> dict:
     """Digits of the largest absolute integer part per column (0 has one digit)."""
     row = first_row(df.agg(*[F.max(F.abs(nan_to_null(c))).alias(c) for c in cols]))

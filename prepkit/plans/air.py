@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.operators.cleaning import nans_to_nulls
+from prepkit.operators.gaps import fill_by_time
 from prepkit.operators.stats import correlation_matrix
 from prepkit.operators.wavelet import haar_decompose, stack_columns
 from prepkit.plans.sql_templates import correlation_sql
@@ -61,3 +62,40 @@ STATION_CORRELATION_SQL = (
     + " FROM air_readings) "
     + correlation_sql("t", POLLUTANTS, by="station_code")
 )
+
+
+def air_gap_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Missing pollutant readings filled from the station's neighbouring readings
+    in time, so that no reading drops out of its signal."""
+    filled = fill_by_time(_readings(spark, base), POLLUTANTS, "station_code", "measured_at")
+    return filled.select("reading_id", "station_code", "measured_at", *POLLUTANTS)
+
+
+def _filled_sql(p: str) -> str:
+    return f"""coalesce(
+      CASE WHEN NOT isnan(r.{p}) THEN r.{p} END, m.{p},
+      m.{p}_before.v + (m.{p}_after.v - m.{p}_before.v)
+        * (epoch_us(r.measured_at) - m.{p}_before.t) / (m.{p}_after.t - m.{p}_before.t),
+      m.{p}_before.v, m.{p}_after.v) AS {p}"""
+
+
+FILLED_READINGS_SQL = (
+    "WITH k AS (SELECT station_code, measured_at, "
+    + ", ".join(f"avg({p}) FILTER (WHERE NOT isnan({p})) AS {p}" for p in POLLUTANTS)
+    + " FROM air_readings GROUP BY ALL), s AS (SELECT *, "
+    + ", ".join(
+        f"CASE WHEN {p} IS NOT NULL THEN {{'t': epoch_us(measured_at), 'v': {p}}} END AS {p}_known"
+        for p in POLLUTANTS
+    )
+    + " FROM k), m AS (SELECT station_code, measured_at, "
+    + ", ".join(
+        f"{p}, last_value({p}_known IGNORE NULLS) OVER (PARTITION BY station_code ORDER BY measured_at "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {p}_before, "
+        f"first_value({p}_known IGNORE NULLS) OVER (PARTITION BY station_code ORDER BY measured_at "
+        f"ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS {p}_after"
+        for p in POLLUTANTS
+    )
+    + " FROM s) SELECT r.reading_id, r.station_code, r.measured_at, "
+    + ", ".join(_filled_sql(p) for p in POLLUTANTS)
+    + " FROM air_readings r JOIN m ON r.station_code = m.station_code AND r.measured_at = m.measured_at"
+)

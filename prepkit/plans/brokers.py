@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from prepkit.operators.models import PCAFit, fit_pca, pca_loadings as loadings_of
+from prepkit.operators.models import PCAFit, component_grid, fit_pca, pca_loadings as loadings_of
 from prepkit.operators.models import pca_scores as scores_of
 from prepkit.operators.models import pca_variance
+from prepkit.operators.outliers import outside_usual_range
 from prepkit.operators.scaling import min_max_scale as scale_min_max
 from prepkit.operators.scaling import z_score
 from prepkit.operators.stats import correlation_matrix
@@ -72,3 +74,28 @@ def pca_scores(spark: SparkSession, base: str) -> DataFrame:
     """Each complete filing projected on the components needed for 95%."""
     fit, std = _fit(spark, base)
     return scores_of(std, "filing_id", fit)
+
+
+def component_score_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Filings per cell of a grid over their first three component scores."""
+    fit, std = _fit(spark, base)
+    return component_grid(std, fit, components=3, width=0.5, name="filings")
+
+
+def ratio_outlier_report(spark: SparkSession, base: str) -> DataFrame:
+    """Filings whose debt ratio lies far outside their own firm's usual range."""
+    finite = _ratios(spark, base).filter(F.abs("debt_ratio") < float("inf"))
+    return outside_usual_range(finite, "debt_ratio", "firm_code", "filing_id").select(
+        "filing_id", "firm_code", "fiscal_year", "fiscal_quarter", "debt_ratio", "lower", "upper"
+    )
+
+
+RATIO_OUTLIERS_SQL = """
+WITH f AS (SELECT * FROM broker_ratios WHERE isfinite(debt_ratio)),
+q AS (SELECT firm_code, quantile_cont(debt_ratio, 0.25) AS q1, quantile_cont(debt_ratio, 0.75) AS q3
+      FROM f GROUP BY firm_code),
+r AS (SELECT firm_code, q1 - 3 * (q3 - q1) AS lower, q3 + 3 * (q3 - q1) AS upper FROM q)
+SELECT filing_id, f.firm_code, fiscal_year, fiscal_quarter, debt_ratio, lower, upper
+FROM f JOIN r ON f.firm_code = r.firm_code
+WHERE debt_ratio < lower - 0.000001 OR debt_ratio > upper + 0.000001
+"""

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.operators.cleaning import column_means, fill_mean
-from prepkit.operators.models import fit_pca, pca_variance
+from prepkit.operators.models import fit_pca, multiple_regression, pca_variance
+from prepkit.operators.relational import select_columns
+from prepkit.operators.scaling import fill_and_standardise
 from prepkit.operators.scaling import z_score as standardise
 from prepkit.operators.stats import (
     feature_regressions as regress_each,
@@ -99,9 +100,7 @@ FITTED_LINES_SQL = " UNION ALL ".join(
 
 
 def _filled_standardised(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
-    df = _colleges(spark, base).select("record_id", *cols)
-    filled = fill_mean(df, cols, column_means(df, cols))
-    return standardise(filled, cols)
+    return fill_and_standardise(_colleges(spark, base).select("record_id", *cols), cols)
 
 
 def college_components(spark: SparkSession, base: str) -> DataFrame:
@@ -117,3 +116,35 @@ def college_feature_screening(spark: SparkSession, base: str) -> DataFrame:
     std = _filled_standardised(spark, base, COLLEGE_FEATURES + [TARGET])
     reg = regress_each(std, CANDIDATES, TARGET)
     return reg.select("feature", "r", "slope", "intercept", "p_value", "stderr", F.col("n").cast("long"))
+
+
+# Places of the six candidates and the employment rate among the columns sc1 to tc.
+MODEL_POSITIONS = [0, 4, 5, 7, 9, 11, 12]
+
+
+def college_model_table(spark: SparkSession, base: str) -> DataFrame:
+    """Modelling table of the screening: the filled, standardised candidates and
+    the employment rate, each named with _n appended."""
+    cols = select_columns(_colleges(spark, base), between=("sc1", "tc")).columns
+    kept = [cols[i] for i in MODEL_POSITIONS]
+    return select_columns(
+        _filled_standardised(spark, base, kept), ["record_id", *kept], rename={c: f"{c}_n" for c in kept}
+    )
+
+
+_MODEL_COLUMNS = CANDIDATES + [TARGET]
+MODEL_TABLE_SQL = (
+    "WITH p AS (SELECT record_id, "
+    + ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in _MODEL_COLUMNS)
+    + " FROM college_indicators), f AS (SELECT record_id, "
+    + ", ".join(f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in _MODEL_COLUMNS)
+    + " FROM p) SELECT record_id, "
+    + ", ".join(f"({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () AS {c}_n" for c in _MODEL_COLUMNS)
+    + " FROM f"
+)
+
+
+def employment_rate_model(spark: SparkSession, base: str) -> DataFrame:
+    """The employment rate explained by the six candidates together: what each
+    adds beside the others."""
+    return multiple_regression(_filled_standardised(spark, base, CANDIDATES + [TARGET]), CANDIDATES, TARGET)

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import bin_index, row_total, utc_hour
+from prepkit.functions.columns import bin_index, row_total, utc_date, utc_hour
 from prepkit.operators.cleaning import dedupe
 from prepkit.operators.models import kmeans_labels
 from prepkit.operators.relational import TOTAL_LABEL, data_cube, histogram
@@ -231,3 +231,48 @@ def foot_traffic_reduction(spark: SparkSession, base: str, seed: int = SEED) ->
         "record_id", F.lit(1).cast("long").alias("records"),
     )
     return exact.unionByName(hist).unionByName(by_hist).unionByName(by_cluster)
+
+
+def cell_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean visitors per cell and UTC hour of day over the records that have a total."""
+    return _with_total(spark, base).groupBy("cell_id", utc_hour("observed_at").alias("hour")).agg(
+        F.avg("total").alias("visitors_mean"), F.count("total").alias("records")
+    )
+
+
+HOURLY_PROFILE_SQL = f"""
+WITH t AS (SELECT DISTINCT record_id, cell_id, CAST(hour(timezone('UTC', observed_at)) AS INTEGER) AS hour,
+                  {_TOTAL_SQL} AS total FROM foot_traffic)
+SELECT cell_id, hour, avg(total) AS visitors_mean, count(total) AS records FROM t GROUP BY cell_id, hour
+"""
+
+PUBLISHED_AFTER_HOURS = 48  # a day's totals are published this long after the day begins
+
+
+def late_load_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Cells and days whose published visitor totals changed by records loaded
+    after publication, with the published and the corrected total."""
+    day = utc_date("observed_at")
+    published_at = F.unix_date(day).cast("long") * 86400 + PUBLISHED_AFTER_HOURS * 3600
+    visitors = sum((F.coalesce(F.col(c), F.lit(0)) for c in FOOT_COUNTS), F.lit(0))
+    marked = records(spark, base).select(
+        "cell_id", day.alias("day"), visitors.alias("visitors"),
+        (F.unix_seconds("loaded_at") >= published_at).alias("late"),
+    )
+    return marked.groupBy("cell_id", "day").agg(
+        F.sum(F.when(F.col("late"), 0).otherwise(F.col("visitors"))).cast("long").alias("published"),
+        F.sum("visitors").cast("long").alias("corrected"),
+        F.count_if("late").alias("late_records"),
+    ).filter(F.col("late_records") > 0)
+
+
+LATE_CORRECTIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT record_id, cell_id, date_trunc('day', timezone('UTC', observed_at)) AS start,
+                  timezone('UTC', loaded_at) AS loaded, {" + ".join(f"coalesce({c}, 0)" for c in FOOT_COUNTS)} AS v
+           FROM foot_traffic),
+m AS (SELECT *, loaded >= start + INTERVAL 48 HOUR AS late FROM t)
+SELECT cell_id, CAST(start AS DATE) AS day,
+       CAST(coalesce(sum(v) FILTER (WHERE NOT late), 0) AS BIGINT) AS published,
+       CAST(sum(v) AS BIGINT) AS corrected, count(*) FILTER (WHERE late) AS late_records
+FROM m GROUP BY cell_id, start HAVING late_records > 0
+"""

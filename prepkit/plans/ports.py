@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import utc_year
+from prepkit.functions.columns import utc_date, utc_year
 from prepkit.operators.joins import join_small
-from prepkit.operators.relational import TOTAL_LABEL, data_cube, equal_width_histogram, position_in_bin, top_n
+from prepkit.operators.relational import (
+    TOTAL_LABEL,
+    data_cube,
+    equal_width_histogram,
+    latest_rows,
+    pivot_conditional,
+    position_in_bin,
+    top_n,
+)
 from prepkit.operators.scaling import decimal_scale, min_max_scale, z_score
 from prepkit.operators.smoothing import (
     smooth_bin_boundary,
@@ -144,8 +152,8 @@ GROUP BY p.coast, t.period_month
 def table_load_rerun(spark: SparkSession, base: str, table: str = "port_reports") -> DataFrame:
     """Load all reports into a named table twice in a row; one copy remains.
 
-    The table is created if absent and emptied otherwise; the refill is one
-    atomic overwrite, so a rerun after a stopped run leaves every row once.
+    The table is created if absent and emptied otherwise; a run stopped
+    part way may leave it empty, and a rerun then leaves every row once.
     """
     reports = _traffic(spark, base)
     load_table(reports, table)
@@ -247,3 +255,43 @@ SELECT report_id, smoothed,
        CASE WHEN hi = lo THEN 0.0 ELSE (smoothed - lo) / CAST(hi - lo AS DOUBLE) END AS scaled
 FROM s CROSS JOIN r
 """
+
+
+def restated_port_reports(spark: SparkSession, base: str) -> DataFrame:
+    """The latest report per terminal and month, so that restated figures count once."""
+    return latest_rows(_traffic(spark, base), ["terminal_code", "period_month"], ["reported_at", "report_id"])
+
+
+LATEST_REPORTS_SQL = """
+SELECT terminal_code, period_month, report_id, port_code, arrivals, arrival_tonnage, departures,
+       departure_tonnage, reported_at
+FROM port_traffic
+QUALIFY row_number() OVER (PARTITION BY terminal_code, period_month ORDER BY reported_at DESC, report_id DESC) = 1
+"""
+
+
+def port_seasonal_table(spark: SparkSession, base: str) -> DataFrame:
+    """Arrivals per port and year with the twelve months side by side (m01 to
+    m12, NULL without a report) and their total; restated figures count once."""
+    monthly = restated_port_reports(spark, base).groupBy(
+        "port_code", utc_year("period_month").alias("year"), F.month(utc_date("period_month")).alias("month")
+    ).agg(F.sum("arrivals").alias("arrivals"))
+    months = [f"m{m:02d}" for m in range(1, 13)]
+    wide = pivot_conditional(monthly, ["port_code", "year"], "month", list(range(1, 13)), "arrivals")
+    wide = wide.toDF("port_code", "year", *months)
+    names = read_table(spark, base, "ports").select("port_code", "port_name")
+    total = sum((F.coalesce(F.col(m), F.lit(0)) for m in months), F.lit(0))
+    return join_small(wide, names, "port_code", "left").select(
+        "port_code", "year", "port_name", *months, total.cast("long").alias("total")
+    )
+
+
+SEASONAL_TABLE_SQL = (
+    f"WITH r AS ({LATEST_REPORTS_SQL}), "
+    "t AS (SELECT port_code, CAST(year(timezone('UTC', period_month)) AS INTEGER) AS year, "
+    "month(timezone('UTC', period_month)) AS month, arrivals FROM r) "
+    "SELECT t.port_code, t.year, any_value(p.port_name) AS port_name, "
+    + ", ".join(f"CAST(sum(arrivals) FILTER (WHERE month = {m}) AS BIGINT) AS m{m:02d}" for m in range(1, 13))
+    + ", CAST(sum(arrivals) AS BIGINT) AS total FROM t LEFT JOIN ports p ON t.port_code = p.port_code "
+    "GROUP BY t.port_code, t.year"
+)

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.operators.cleaning import spelling_table
+from prepkit.operators.joins import join_small
 from prepkit.operators.relational import count_distinct_columns, counts_with_share
 from prepkit.operators.stats import chi_square_test, contingency_table
-from prepkit.sources.catalog import insert_select, load_table
+from prepkit.sources.catalog import insert_select, load_table, write_table
 from prepkit.sources.tables import read_table
 
 TEXT_COLUMNS = ["shop_name", "city", "designation", "address"]
@@ -88,3 +90,23 @@ def insert_select_append(spark: SparkSession, base: str, table: str = "shop_coun
 SHOP_COUNTS_SQL = "SELECT city, designation, count(*) AS shops FROM shops GROUP BY city, designation"
 
 SHOP_COUNTS_DDL = "city string, designation string, shops bigint"
+
+
+def city_spelling_repair(spark: SparkSession, base: str, table: str = "shops_repaired") -> DataFrame:
+    """Bring the spellings of a city together: write all shops with their repaired
+    city as ``table`` and return the table of stored and repaired spellings."""
+    shops = _shops(spark, base)
+    spellings = spelling_table(shops, "city", "shops").withColumnRenamed("repaired", "city")
+    repaired = join_small(
+        shops.withColumnRenamed("city", "spelling"), spellings.select("spelling", "city"), "spelling", "left"
+    )
+    write_table(repaired.select(*shops.columns), table)
+    cities = spellings.groupBy("city").agg(F.sum("shops").alias("city_shops"))
+    return join_small(spellings, cities, "city").select("spelling", "city", "shops", "city_shops")
+
+
+CITY_SPELLINGS_SQL = r"""
+WITH s AS (SELECT city AS spelling, regexp_replace(nfc_normalize(city), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS city,
+                  count(*) AS shops FROM shops GROUP BY ALL)
+SELECT spelling, city, shops, CAST(sum(shops) OVER (PARTITION BY city) AS BIGINT) AS city_shops FROM s
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import nan_to_null
+from prepkit.functions.columns import nan_to_null, utc_year
 from prepkit.operators.cleaning import (
     dedupe,
     drop_missing,
@@ -20,7 +20,7 @@ from prepkit.operators.cleaning import (
     fill_regression,
     nans_to_nulls,
 )
-from prepkit.operators.joins import join_small
+from prepkit.operators.joins import first_row, join_small
 from prepkit.operators.stats import linear_regression
 from prepkit.sources.catalog import write_table
 from prepkit.sources.tables import read_declared, read_table
@@ -181,3 +181,61 @@ SELECT k.test_id, k.verdict, coalesce(k.bacteria, m.mb) AS bacteria,
        coalesce(k.nitrate, m.mn) AS nitrate
 FROM k JOIN m ON k.verdict = m.verdict
 """
+
+
+def fill_method_comparison(spark: SparkSession, base: str, measure_from: int = 2025) -> DataFrame:
+    """How far each way of filling would miss values that are known.
+
+    Estimates are fitted on tests sampled before ``measure_from`` and compared
+    with the known values of the later ones: root mean squared error per column
+    and method. Negative measurements are markers, not values.
+    """
+    tests = distinct_tests(spark, base).withColumn("verdict", F.trim("verdict")).filter(
+        F.col("verdict").isin(PASS, FAIL) & (F.col("bacteria") >= 0) & (F.col("nitrate") >= 0)
+    )
+    later = utc_year("sampled_at") >= measure_from
+    pairs = [("bacteria", "nitrate"), ("nitrate", "bacteria")]
+    aggs = []
+    for y, x in pairs:
+        aggs += [F.avg(y).alias(f"{y}_mean"), F.regr_slope(y, x).alias(f"{y}_slope"),
+                 F.regr_intercept(y, x).alias(f"{y}_intercept")]
+        aggs += [F.avg(F.when(F.col("verdict") == v, F.col(y))).alias(f"{y}_{v}") for v in (PASS, FAIL)]
+    fit = {name: F.lit(v).cast("double") for name, v in first_row(tests.filter(~later).agg(*aggs)).items()}
+    out, entries = [], []
+    for y, x in pairs:
+        estimates = {
+            "constant": F.lit(0.0),
+            "mean": fit[f"{y}_mean"],
+            "class_mean": F.when(F.col("verdict") == PASS, fit[f"{y}_{PASS}"]).otherwise(fit[f"{y}_{FAIL}"]),
+            "regression": fit[f"{y}_intercept"] + fit[f"{y}_slope"] * F.col(x),
+        }
+        for method, estimate in estimates.items():
+            tag = f"{y}_{method}"
+            miss = estimate - F.col(y)
+            out += [F.count(miss).alias(f"n_{tag}"), F.sqrt(F.avg(miss * miss)).alias(f"e_{tag}")]
+            entries.append(F.struct(F.lit(y).alias("column_name"), F.lit(method).alias("method"),
+                                    F.col(f"n_{tag}").alias("tests"), F.col(f"e_{tag}").alias("rmse")))
+    return tests.filter(later).agg(*out).select(F.inline(F.array(*entries)))
+
+
+def _fill_errors_sql(y: str, x: str) -> str:
+    estimates = {
+        "constant": "0.0",
+        "mean": f"(SELECT avg({y}) FROM fit)",
+        "class_mean": f"(SELECT avg(f.{y}) FROM fit f WHERE f.verdict = m.verdict)",
+        "regression": f"(SELECT regr_intercept({y}, {x}) FROM fit) + (SELECT regr_slope({y}, {x}) FROM fit) * {x}",
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{y}' AS column_name, '{method}' AS method, count(e - y) AS tests, sqrt(avg((e - y) ** 2)) AS rmse "
+        f"FROM (SELECT {estimate} AS e, {y} AS y FROM measured m)"
+        for method, estimate in estimates.items()
+    )
+
+
+FILL_ERRORS_SQL = (
+    "WITH t AS (SELECT DISTINCT test_id, year(timezone('UTC', sampled_at)) AS year, trim(verdict) AS verdict, "
+    "bacteria, nitrate FROM water_tests WHERE trim(verdict) IN ('적합', '부적합') AND bacteria >= 0 AND nitrate >= 0 "
+    "AND NOT isnan(bacteria) AND NOT isnan(nitrate)), "
+    "fit AS (SELECT * FROM t WHERE year < 2025), measured AS (SELECT * FROM t WHERE year >= 2025) "
+    + _fill_errors_sql("bacteria", "nitrate") + " UNION ALL " + _fill_errors_sql("nitrate", "bacteria")
+)

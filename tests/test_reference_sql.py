@@ -4,7 +4,7 @@ on the small tables and on the copy with nulls, repeated rows and keys."""
 import pytest
 
 from conftest import duck, same_rows
-from prepkit.plans import air, brokers, colleges, foot, ports, shops, specimens, universities, water
+from prepkit.plans import air, brokers, colleges, foot, ports, profiles, shops, specimens, universities, water
 from prepkit.streaming import jobs as streams
 
 CASES = [
@@ -51,6 +51,16 @@ CASES = [
     (universities.university_enrolment_cube, universities.ENROLMENT_CUBE_SQL),
     (ports.port_traffic_normalisation, ports.NORMALISED_TRAFFIC_SQL),
     (ports.table_load_rerun, ports.ALL_REPORTS_SQL),
+    (ports.restated_port_reports, ports.LATEST_REPORTS_SQL),
+    (ports.port_seasonal_table, ports.SEASONAL_TABLE_SQL),
+    (air.air_gap_fill, air.FILLED_READINGS_SQL),
+    (foot.cell_hourly_profile, foot.HOURLY_PROFILE_SQL),
+    (foot.late_load_corrections, foot.LATE_CORRECTIONS_SQL),
+    (shops.city_spelling_repair, shops.CITY_SPELLINGS_SQL),
+    (colleges.college_model_table, colleges.MODEL_TABLE_SQL),
+    (brokers.ratio_outlier_report, brokers.RATIO_OUTLIERS_SQL),
+    (water.fill_method_comparison, water.FILL_ERRORS_SQL),
+    (profiles.table_profile, profiles.TABLE_PROFILE_SQL),
 ]
 
 
