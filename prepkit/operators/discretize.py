@@ -10,6 +10,7 @@ between iterations so lineage stays short.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,10 @@ def rank_rows(df: DataFrame, x: str, key: str, name: str = "rank") -> DataFrame:
 
 def _entropy(s: F.Column, t: F.Column) -> F.Column:
     """H = ln S - sum(v ln v) / S for a slice with sum S; 0 when S = 0."""
-    return F.when(s > 0, F.log(s.cast("double")) - t / s).otherwise(F.lit(0.0))
+    return F.when(s > 0, F.log(s.cast("double")) - t.cast("double") / s).otherwise(F.lit(0.0))
+
+
+_EXACT = "decimal(38,12)"  # type of running sums of v ln v
 
 
 def entropy_cuts(
@@ -51,7 +55,8 @@ def entropy_cuts(
     to 9 decimals, smallest i on ties. The cut is recorded; if its score is
     below ``threshold`` the range stops, else [l, i] and [i, u] (sharing
     row i) are split in turn. Prefix sums of v and v ln v make each score
-    O(1), so each depth is one pass over the rows of the open ranges.
+    O(1), so each depth is one pass over the rows of the open ranges. The sums
+    are exact decimals, so a short range far into a long table loses nothing.
     Values must be non-negative.
     """
     spark = df.sparkSession
@@ -62,10 +67,11 @@ def entropy_cuts(
         raise ValueError("entropy_cuts needs non-negative values")
     vals = vals.withColumn(
         "vlnv", F.when(F.col("v") > 0, F.col("v") * F.log(F.col("v").cast("double"))).otherwise(0.0)
+        .cast("decimal(32,12)")
     )
     seq = sequence_number(vals, ["v", "_key"], name="pos", running_sums=["v", "vlnv"])
     rows = seq.select(
-        "pos", "v", "vlnv", F.col("v_cum").alias("S"), F.col("vlnv_cum").alias("T")
+        "pos", "v", "vlnv", F.col("v_cum").alias("S"), F.col("vlnv_cum").cast(_EXACT).alias("T")
     ).checkpoint(eager=True)
     n = rows.count()
     schema = "position bigint, value bigint"
@@ -74,8 +80,8 @@ def entropy_cuts(
 
     last = rows.filter(F.col("pos") == n - 1).select("S", "T").first()
     segs = spark.createDataFrame(
-        [(0, n - 1, 0, 0.0, int(last["S"]), float(last["T"]))],
-        "l bigint, u bigint, Sl bigint, Tl double, Su bigint, Tu double",
+        [(0, n - 1, 0, Decimal(0), int(last["S"]), last["T"])],
+        f"l bigint, u bigint, Sl bigint, Tl {_EXACT}, Su bigint, Tu {_EXACT}",
     )
     active = rows.filter((F.col("pos") > 0) & (F.col("pos") < n - 1)).withColumn("l", F.lit(0).cast("long"))
     found = []
@@ -105,7 +111,7 @@ def entropy_cuts(
         ).unionByName(
             go.select(
                 F.col("pos").alias("l"), "u",
-                (F.col("S") - F.col("v")).alias("Sl"), (F.col("T") - F.col("vlnv")).alias("Tl"),
+                (F.col("S") - F.col("v")).alias("Sl"), (F.col("T") - F.col("vlnv")).cast(_EXACT).alias("Tl"),
                 "Su", "Tu",
             )
         ).filter(F.col("u") - F.col("l") >= 2)

@@ -9,8 +9,6 @@ bin.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +26,9 @@ from prepkit.operators.smoothing import (
 )
 from prepkit.operators.stats import correlation_matrix, scatter_grid
 from prepkit.plans.sql_templates import correlation_sql
+from prepkit.sources.catalog import write_table
 from prepkit.sources.tables import FOOT_COUNTS, read_table
 
-log = logging.getLogger(__name__)
-
 WIDTH = 500
 SAMPLE_SIZE = 2000
 SEED = 42
@@ -190,11 +187,14 @@ def _clusters(spark: SparkSession, base: str, seed: int = SEED):
     return labels, sizes
 
 
-def kmeans_clusters(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
-    """k-means (k = 10) on the unscaled counts of complete records; logs cluster sizes."""
+def kmeans_clusters(spark: SparkSession, base: str, seed: int = SEED,
+                    sizes_table: str = "foot_traffic_cluster_sizes") -> DataFrame:
+    """k-means (k = 10) on the unscaled counts of complete records.
+
+    Writes the size of each cluster as ``sizes_table``.
+    """
     labels, sizes = _clusters(spark, base, seed)
-    for r in sizes.orderBy("cluster").collect():
-        log.info("cluster %s: %s records", r["cluster"], r["size"])
+    write_table(sizes, sizes_table)
     return labels
 
 

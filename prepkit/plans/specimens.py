@@ -3,8 +3,6 @@ standardisation fitted on one year and applied to the next."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +10,9 @@ from prepkit.functions.columns import utc_year
 from prepkit.operators.models import accuracy, fit_tree, tree_predict, tree_summary
 from prepkit.operators.sampling import train_test_split as split_rows
 from prepkit.operators.scaling import z_score
+from prepkit.sources.catalog import write_table
 from prepkit.sources.tables import SPECIMEN_MEASURES, read_table
 
-log = logging.getLogger(__name__)
-
 SEED = 42
 TEST_SIZE = 0.3
 DEPTH = 3
@@ -44,13 +41,13 @@ def _fitted(spark: SparkSession, base: str, seed: int = SEED):
     return fit, train, test
 
 
-def specimen_species_tree(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
-    """Split 70/30, train a depth-3 entropy tree on the raw measures, predict
-    the test rows, and log the test accuracy."""
+def specimen_species_tree(spark: SparkSession, base: str, seed: int = SEED,
+                          accuracy_table: str = "species_tree_accuracy") -> DataFrame:
+    """Split 70/30, train a depth-3 entropy tree on the raw measures and predict
+    the test rows. Writes the test accuracy as ``accuracy_table``."""
     fit, _, test = _fitted(spark, base, seed)
     predicted = tree_predict(fit, test).select("specimen_id", "species", "predicted")
-    acc = accuracy(predicted, "species", "predicted").first()
-    log.info("tree test accuracy %.4f over %d rows", acc["accuracy"] or 0.0, acc["test_rows"])
+    write_table(accuracy(predicted, "species", "predicted"), accuracy_table)
     return predicted
 
 

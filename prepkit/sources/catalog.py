@@ -1,7 +1,8 @@
 """Named tables, views and the shared scratch folder.
 
-Tables are external Parquet tables in the catalog, stored under the shared
-folder the cluster names in ``spark.checkpoint.dir``. Loads are idempotent:
+Tables are Parquet tables in the catalog, stored in the warehouse
+(``spark.sql.warehouse.dir``); each has a folder of its own, so a table that an
+earlier session left there is never in the way. Loads are idempotent:
 an existing table is emptied and refilled by one ``INSERT OVERWRITE``. A run
 stopped part way may leave it empty; a rerun leaves exactly one copy of the rows.
 """
@@ -18,7 +19,7 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job tables.
+    """The shared folder for checkpoints and other intermediate data.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory). A local session without one gets a private
@@ -46,8 +47,8 @@ def _check_name(name: str) -> str:
 
 
 def new_location(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a table's files inside the scratch folder."""
-    return f"{scratch_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for a table's files inside the warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def load_table(df: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Late rows are accepted however late, so aggregates carry no watermark: the
 state store keeps every group (and, for re-delivered records, every seen
-record id) and is saved in the checkpoint. Each micro-batch emits its
+record id) in RocksDB, on disk rather than in memory, and saves it in the
+checkpoint. Each micro-batch emits its
 updated groups in ``update`` mode; the sink writes them to a folder named
 after the batch id, overwriting it. A batch replayed after a failure
 rewrites the same folder, so restarts neither lose nor double count rows.
@@ -22,6 +23,8 @@ from prepkit.sources.catalog import scratch_dir
 from prepkit.sources.tables import FOOT_COUNTS, schema_of
 
 BATCH = "batch_id"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -47,13 +50,20 @@ def write_updates(agg: DataFrame, run_dir: str) -> StreamingQuery:
             f"{out}/{BATCH}={batch_id}"
         )
 
-    return (
+    writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{run_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    # A query keeps the settings it starts with, so the session's own come back right after.
+    conf = agg.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def current_result(spark: SparkSession, run_dir: str, keys: list[str], values: list[str]) -> DataFrame:

@@ -15,9 +15,12 @@ def _source(base: str, table: str) -> str:
     return table_path(base, table) + "*"
 
 
-def stream_cell_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Foot traffic read as a stream: visitors and distinct records per cell and day."""
-    return run_cell_totals(spark, _source(base, "foot_traffic"), new_run_dir(spark, "cell_totals"))
+def stream_cell_totals(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Foot traffic read as a stream: visitors and distinct records per cell and day.
+
+    Give the ``run_dir`` of a stopped run to resume it; without one a new run starts.
+    """
+    return run_cell_totals(spark, _source(base, "foot_traffic"), run_dir or new_run_dir(spark, "cell_totals"))
 
 
 CELL_DAY_TOTALS_SQL = """
@@ -31,9 +34,12 @@ FROM t GROUP BY 1, 2
 """
 
 
-def stream_station_hourly_means(spark: SparkSession, base: str) -> DataFrame:
-    """Air readings read as a stream: hourly mean PM10 and reading count per station."""
-    return run_station_hourly(spark, _source(base, "air_readings"), new_run_dir(spark, "station_hourly"))
+def stream_station_hourly_means(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Air readings read as a stream: hourly mean PM10 and reading count per station.
+
+    Give the ``run_dir`` of a stopped run to resume it; without one a new run starts.
+    """
+    return run_station_hourly(spark, _source(base, "air_readings"), run_dir or new_run_dir(spark, "station_hourly"))
 
 
 STATION_HOURLY_SQL = """

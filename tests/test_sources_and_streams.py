@@ -5,6 +5,9 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from conftest import duck, same_rows
 from prepkit.operators.cleaning import sentinel_to_null
 from prepkit.plans import ports, universities
@@ -41,6 +44,17 @@ def test_load_table_rerun_keeps_one_copy(spark, data_dir):
     assert first == again == duck(base).sql("SELECT count(*) FROM port_traffic").fetchall()[0][0]
 
 
+def test_stopped_load_leaves_one_copy_after_a_rerun(spark):
+    rows = spark.range(100)
+    catalog.load_table(rows, "stopped_check")
+    # A made-up fault that stops the refill part way.
+    broken = rows.select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        catalog.load_table(broken, "stopped_check")
+    assert catalog.load_table(rows, "stopped_check").distinct().count() == 100
+    assert spark.table("stopped_check").count() == 100
+
+
 def test_sentinel_round_trip(spark, data_dir):
     base = f"{data_dir}/odd"
     universities.sentinel_roundtrip(spark, base, table="encoded_check")
