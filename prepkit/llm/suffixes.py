@@ -134,15 +134,15 @@ def _compare_runs(runs: DataFrame, length: int) -> DataFrame:
             columns = np.array(out, np.int64).reshape(-1, 4).T
             return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "other_key", "start", "end"])
 
+        # Holds rows of one bucket only, which may go on in the next batch.
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             buckets = batch.column(0).to_numpy()
-            if waiting and buckets[-1] != waiting[0].column(0)[0].as_py():
-                whole = int(np.searchsorted(buckets, buckets[-1]))
+            whole = int(np.searchsorted(buckets, buckets[-1]))
+            if whole or (waiting and waiting[0].column(0)[0].as_py() != buckets[-1]):
                 yield compared(pa.Table.from_batches([*waiting, batch.slice(0, whole)]))
-                waiting = [batch.slice(whole)]
-            else:
-                waiting.append(batch)
+                waiting = []
+            waiting.append(batch.slice(whole))
         if waiting:
             yield compared(pa.Table.from_batches(waiting))
 

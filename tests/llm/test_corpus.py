@@ -100,6 +100,26 @@ def test_repeated_passages_match_a_comparison_of_all(documents, empty):
     assert suffixes.remove_repeated_passages(empty).count() == 0
 
 
+def test_runs_of_a_group_are_compared_across_batches(spark):
+    random = Random(6)
+    shared = random.randbytes(80)
+    # The first batch of four rows ends inside group 2, which fills the second one.
+    rows = [(group, i, i, i, 0, 20, random.randbytes(110)) for i, group in enumerate([1, 1, 1, 2, 2, 2, 2, 2])]
+    rows = [(*r[:6], r[6][:20] + shared + r[6][100:]) if r[1] in (3, 7) else r for r in rows]
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 4, "spark.sql.shuffle.partitions": 1}
+    usual = {name: spark.conf.get(name) for name in settings}
+    columns = "bucket long, whole long, key long, other_key long, first long, before long, run binary"
+    runs = spark.createDataFrame(rows, columns).coalesce(1)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = suffixes._compare_runs(runs, 80).collect()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert sorted(map(tuple, found)) == [(3, 3, 20, 100), (7, 7, 20, 100)]
+
+
 def test_benchmark_items_are_found_by_containment(spark, documents, empty):
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
     inside = " ".join(texts[7].upper().split()[3:33])
