@@ -6,6 +6,8 @@ largest set of matching elements that keeps parents and order. What matches
 with equal text belongs to the template; what differs is a slot that the site
 fills. The content is the element that holds all filled slots, apart from
 those whose tag or class marks them as menus, adverts, comments and the like.
+A class can also name the layout, as in "sidebar-layout": marks on elements that
+hold the article or most of the varying text are not heeded.
 
 The shortest page keeps the alignment cheap: its cost is the product of both
 pages' sizes.
@@ -14,6 +16,7 @@ pages' sizes.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,7 +36,7 @@ _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
              "th": ("td", "th"), "option": ("option",)}
 _LISTS = frozenset("ul ol dl table select menu".split())
 _ASIDE_TAGS = frozenset(
-    "head title script style noscript template nav aside footer form button select textarea iframe object svg canvas "
+    "head title script style noscript template nav aside footer button select textarea iframe object svg canvas "
     "dialog menu".split()
 )
 # Words in a class, id or role that mark what surrounds the content.
@@ -43,15 +46,21 @@ _ASIDE_WORDS = re.compile(
     r"subscribe|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Of these, the words for text that varies as much as the content, so that its amount tells nothing.
+_VARYING_WORDS = re.compile(
+    r"(?:^|[_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|related|replies|sponsor\w*)(?=$|[_-])", re.IGNORECASE
+)
+# Classes that tell what a page has, not what the element is.
+_STATE = re.compile(r"(?:has|no|with|without)[_-]", re.IGNORECASE)
 _CONTENT_TAGS = ("article", "main")
 _CONTAINERS = frozenset("article main section div td body html".split())
 
 
 class _Element:
-    __slots__ = ("aside", "parent", "parts", "tag")
+    __slots__ = ("aside", "marks", "parent", "parts", "tag")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool) -> None:
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: _Element | None, aside: bool, marks: tuple[str, ...] = ()) -> None:
+        self.tag, self.parent, self.aside, self.marks = tag, parent, aside, marks
         self.parts: list[_Element | str] = []
 
     def children(self) -> list[_Element]:
@@ -61,6 +70,19 @@ class _Element:
         return " ".join(" ".join(x for x in self.parts if isinstance(x, str)).split())
 
 
+def _marks(tag: str, given: dict[str, str | None]) -> tuple[str, ...]:
+    """Classes, ids and roles by which an element may surround the content; a form may by its tag."""
+    if tag in ("main", "body", "html"):
+        return ()
+    names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
+    if tag == "article":
+        return tuple(x for x in names.split() if "comment" in x.lower() and not _STATE.match(x))
+    marks = ("<form>",) if tag == "form" else ()
+    if _ASIDE_WORDS.search(names):
+        marks += tuple(x for x in names.split() if _ASIDE_WORDS.search(x) and not _STATE.match(x))
+    return marks
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -81,16 +103,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _SIBLINGS:
             self._close(_SIBLINGS[tag], _LISTS)
         given = dict(attrs)
-        marks = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
         in_content = tag == "header" and self._inside_content()
-        aside = (
-            tag in _ASIDE_TAGS
-            or (tag == "header" and not in_content)
-            or "hidden" in given
-            or (tag not in _CONTENT_TAGS and tag != "body" and tag != "html" and bool(_ASIDE_WORDS.search(marks)))
-            or (tag == "article" and "comment" in marks.lower())
-        )
-        element = _Element(tag, self.open, aside)
+        aside = tag in _ASIDE_TAGS or (tag == "header" and not in_content) or "hidden" in given
+        element = _Element(tag, self.open, aside, () if aside else _marks(tag, given))
         self.open.parts.append(element)
         if tag not in _VOID:
             self.open = element
@@ -161,6 +176,57 @@ def _template(a: _Element, b: _Element) -> set[int]:
     return found
 
 
+def _varying_texts(root: _Element, template: set[int]) -> list[tuple[int, tuple[_Element, ...]]]:
+    """Length of each text that is not template, with the marked and content elements around it, outermost first."""
+    found, waiting = [], [(root, ())]
+    while waiting:
+        element, around = waiting.pop()
+        if not element.aside:
+            if element.marks or element.tag in _CONTENT_TAGS:
+                around = (*around, element)
+            if id(element) not in template and (text := element.own_text()):
+                found.append((len(text), around))
+            waiting.extend((x, around) for x in element.children())
+    return found
+
+
+def _set_marked_aside(root: _Element, template: set[int]) -> None:
+    """Set marked elements aside, except those that hold the content."""
+    marked, waiting = set(), [root]
+    while waiting:
+        element = waiting.pop()
+        if not element.aside:
+            if element.marks:
+                marked.add(element)
+            waiting.extend(element.children())
+    if not marked:
+        return
+    texts = _varying_texts(root, template) or _varying_texts(root, set())
+    unmarked, inside = 0, Counter()
+    free: set[_Element] = set()
+    for size, around in texts:
+        first = next((i for i, x in enumerate(around) if x.marks), len(around))
+        unmarked += size * (first == len(around))
+        free.update(around[:first])
+        inside.update({x: size for x in around if not x.marks})
+    wrappers: set[_Element] = set()
+    if not free and inside:
+        content = max(inside, key=lambda x: (x.tag == "main", inside[x]))
+        if content.tag == "main" or inside[content] >= unmarked:
+            free = {content}
+            wrappers.update(_path(content))
+    # Where a page names its content, only marks inside it are weighed.
+    total, held = 0, Counter()
+    for size, around in texts:
+        start = next((i + 1 for i, x in enumerate(around) if x in free), None if free else 0)
+        marks = {m for x in around[start:] for m in x.marks} if start is not None else None
+        if marks is not None and not any(map(_VARYING_WORDS.search, marks)):
+            total += size
+            held.update(dict.fromkeys(marks, size))
+    for element in marked - wrappers:
+        element.aside = not any(2 * held[m] > total for m in element.marks)
+
+
 def _slots(root: _Element, template: set[int]) -> list[_Element]:
     """Elements with text of their own that are neither template nor set aside."""
     found, waiting = [], [root]
@@ -226,6 +292,7 @@ def main_text(html: str | None, other_page: str | None = None) -> str:
         return ""
     root = _tree(html)
     template = _template(root, _tree(other_page)) if other_page and other_page != html else set()
+    _set_marked_aside(root, template)
     return "\n\n".join(_blocks(_content(root, template)))
 
 

@@ -283,5 +283,21 @@ def test_main_text_is_what_the_template_leaves_open(spark):
     assert (texts[8], texts[9], texts[10]) == ("", "", "Only text")
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{0}</article><div class=sidebar>Aside {1}</div></div>",
+    "<div class='sidebar-layout'><div>{0}</div><div class=sidebar>Aside {1}</div></div>",
+    "<div class=no-sidebar><p>{0}</div><div class=comments>Me {0} {0}</div>",
+    "<form action=x><div>Top</div><div><p>{0}</div><div class=ad>Buy {1}</div></form>",
+    "<main><div class=elementor-widget>{0}</div></main><div class=widget>Other {0} {0}</div>",
+    "<div class=ad-layout><article>{0}</article></div><div class=related><a>More {1}</a></div>",
+    "<article>{0}</article><div class=sidebar><article>Teaser {0} {0}</article></div>",
+    "<div>{0}</div><div class=related><article>Teaser {1}</article></div>",
+])
+def test_layout_wrappers_keep_the_article(page):
+    texts = [f"Some words about the thing with number {i}" for i in range(2)]
+    pages = [f"<body><nav>Menu</nav>{page.format(text, i)}</body>" for i, text in enumerate(texts)]
+    assert [html_text.main_text(*p) for p in (pages, pages[::-1])] == texts
+
+
 def test_digest_of_kept_bytes_is_stable():
     assert hashlib.sha256(suffixes._cut_out(b"abcdefgh", [4, 1], [6, 3])[0]).digest() == hashlib.sha256(b"adgh").digest()
