@@ -5,6 +5,7 @@ than clean ones. A Levenshtein automaton is run together with the lexicon's
 trie: a state is the set of (trie node, edits so far) pairs that a prefix can
 reach, and its successors are built when first needed. So a word is compared
 with all terms at once, and most words leave the automaton after a few letters.
+Words that clean texts use are no misspellings, however close they are to a term.
 
 Each hit adds its term's weight to one of three sums: plain, misspelled or
 quoted. It is quoted if quotation marks enclose it within a window of words.
@@ -14,7 +15,7 @@ A logistic regression on the sums and the text length gives the score.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,12 @@ _REMEMBERED = 200_000
 
 
 class LexiconAutomaton:
-    """Finds the lexicon term within one edit of a word; short terms must match exactly."""
+    """Finds the lexicon term within one edit of a word.
 
-    def __init__(self, terms: list[str], fuzzy_from: int) -> None:
+    Terms of fewer than ``fuzzy_from`` letters must match exactly, and so must ``own_words``.
+    """
+
+    def __init__(self, terms: list[str], fuzzy_from: int, own_words: frozenset[str] = frozenset()) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.term_at: list[str | None] = [None]
         for term in terms:
@@ -43,7 +47,7 @@ class LexiconAutomaton:
                     self.term_at.append(None)
                 node = self.children[node][letter]
             self.term_at[node] = term
-        self.fuzzy_from = fuzzy_from
+        self.fuzzy_from, self.own_words = fuzzy_from, own_words
         self.states = [self._closed({(0, 0)})]
         self.number = {self.states[0]: 0}
         self.moves: list[dict[str, int]] = [{}]
@@ -86,7 +90,7 @@ class LexiconAutomaton:
         if not ends:
             return None
         edits, term = min(ends)
-        return term, edits
+        return None if edits and word in self.own_words else (term, edits)
 
     def match(self, word: str) -> tuple[str, int] | None:
         """(term, edits) of the nearest term, or None."""
@@ -107,6 +111,7 @@ class ToxicityModel:
     coefficients: list[float]
     fuzzy_from: int
     window: int
+    own_words: frozenset[str] = frozenset()
 
     def features(self, automaton: LexiconAutomaton, text: str | None) -> list[float]:
         """(plain, misspelled, quoted) evidence and the logarithm of the word count."""
@@ -130,7 +135,7 @@ class ToxicityModel:
         @F.pandas_udf("array<double>")
         def features(texts: pd.Series) -> pd.Series:
             if not made:
-                made.append(LexiconAutomaton(sorted(self.weights), self.fuzzy_from))
+                made.append(LexiconAutomaton(sorted(self.weights), self.fuzzy_from, self.own_words))
             return pd.Series([self.features(made[0], t) for t in texts], dtype="object")
 
         return features(text)
@@ -167,6 +172,19 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray, ridge: float
     return w
 
 
+def _near_terms(words: DataFrame, terms: list[str], fuzzy_from: int) -> DataFrame:
+    """The rows whose ``word`` is a misspelt term by its letters."""
+    made: list[LexiconAutomaton] = []
+
+    @F.pandas_udf("boolean")
+    def near(words: pd.Series) -> pd.Series:
+        if not made:
+            made.append(LexiconAutomaton(terms, fuzzy_from))
+        return pd.Series([(made[0].match(w) or ("", 0))[1] == 1 for w in words], dtype=bool)
+
+    return words.filter(near("word"))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -177,7 +195,7 @@ def fit_toxicity(
     max_terms: int = 2_000,
     min_documents: int = 4,
     min_ratio: float = 20.0,
-    fuzzy_from: int = 6,
+    fuzzy_from: int = 4,
     window: int = 12,
 ) -> ToxicityModel:
     """Learn lexicon and regression from the texts that ``labels`` marks.
@@ -186,7 +204,8 @@ def fit_toxicity(
     the id; this bound lets them be sent to the documents. A word enters the
     lexicon if at least ``min_documents`` toxic texts use it, ``min_ratio``
     times as often as clean ones; of more than ``max_terms`` such words the
-    strongest stay. NULL ids, texts and labels are ignored, repeated rows count
+    strongest stay. Terms of at least ``fuzzy_from`` letters are also found with
+    one edit, unless a clean text uses the word so formed. NULL ids, texts and labels are ignored, repeated rows count
     each. Without toxic texts the lexicon is empty, and without labels every
     score is 0.5.
     """
@@ -205,23 +224,33 @@ def fit_toxicity(
     clean = total["n"] - total["toxic"]
     words = rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("word"))
     ratio = ((F.col("bad") + 0.5) / (total["toxic"] + 1)) / ((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
+    counted = words.filter("word <> ''").groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
     terms = (
-        words.filter("word <> ''")
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
-        .filter(F.col("bad") >= min_documents)
+        counted.filter(F.col("bad") >= min_documents)
         .withColumn("ratio", ratio)
         .filter(F.col("ratio") >= min_ratio)
         .orderBy(F.desc("ratio"), "word")
         .limit(max_terms)
         .collect()
     )
-    model = ToxicityModel({r["word"]: float(np.log(r["ratio"])) for r in terms}, [0.0] * 5, fuzzy_from, window)
-    marked = rows.select(model.feature_column(F.col("text")).alias("features"), "toxic").collect()
+    weights = {r["word"]: float(np.log(r["ratio"])) for r in terms}
+    in_clean = counted.filter("n > bad").select("word", (F.col("n") - F.col("bad")).alias("clean"))
+    own = _near_terms(in_clean, sorted(weights), fuzzy_from).collect() if weights else []
+    model = ToxicityModel(weights, [0.0] * 5, fuzzy_from, window, frozenset(r["word"] for r in own))
+    # A clean text is judged by the words of the other clean texts, as a new one will be.
+    of_others = replace(model, own_words=frozenset(r["word"] for r in own if r["clean"] > 1))
+    marked = [
+        (r["features"], toxic)
+        for toxic, judge in ((0, of_others), (1, model))
+        for r in rows.filter(F.col("toxic") == toxic).select(judge.feature_column(F.col("text")).alias("features")).collect()
+    ]
     if marked:
-        model.coefficients = _logistic_regression(
-            np.array([r["features"] for r in marked]), np.array([r["toxic"] for r in marked], float)
-        ).tolist()
+        features, toxic = np.array([f for f, _ in marked]), np.array([t for _, t in marked], float)
+        # Labelled texts may hold few misspelt terms, so each is learned from with its terms misspelt too.
+        misspelt = features.copy()
+        misspelt[:, 1] = np.log1p(np.expm1(features[:, 0]) + np.expm1(features[:, 1]))
+        misspelt[:, 0] = 0
+        model.coefficients = _logistic_regression(np.vstack([features, misspelt]), np.tile(toxic, 2)).tolist()
     return model
 
 

@@ -253,6 +253,21 @@ def test_toxic_terms_are_found_with_one_edit(spark):
     assert scored[900] == scored[901] == 0
 
 
+def test_short_misspelt_terms_count_unless_clean_texts_use_them(spark):
+    random = Random(8)
+    rows = []
+    for i in range(160):
+        words = sentence(random, 30).split()
+        words[5:5] = random.sample(["vile", "moron", "idiot"], 2) if i % 4 == 0 else ["oron"]  # made-up abuse
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    plain = sentence(random, 30)
+    new = [(f"{word} {plain}", toxic) for word, toxic in (("morron idiott", 1), ("ville idot", 1), ("oron oron", 0), ("", 0))]
+    scored = toxicity.score_toxicity(spark.createDataFrame(new, "text string, toxic int"), model).collect()
+    assert [r["predicted"] for r in scored] == [r["toxic"] for r in scored]
+
+
 def test_sketches_recover_all_differences(documents, spark):
     rows = documents.select("text", F.lead("text").over(mixing.Window.orderBy("doc_id")).alias("other"))
     digests = [paragraph_sketch.paragraph_digests(F.col(c)) for c in ("text", "other")]
