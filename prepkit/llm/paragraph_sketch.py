@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 
 # Paragraphs here end at a line break or the end of a sentence.
 _PARAGRAPH_END = r"(?<=[.!?\n])"
+# Characters after which a longer paragraph is split further, at about one in so many word ends.
+_UNSPLIT = 100
+_WORDS = 8
+# In text without spaces, every character after the first 40 counts as a word.
+_WORD_END = r"(?<=\s)|(?<=\S{40})"
 # Cells of a table, in three equal parts of which each has one cell for a digest.
 CELLS = 24
 _PART = CELLS // 3  # a power of two
@@ -38,10 +43,39 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _part_digests(paragraph: Column) -> Column:
+    """Digests of the parts of a long paragraph.
+
+    A part ends where the last two words are equal or their hash says so. This
+    depends on nothing else, so an edit leaves the parts away from it as they are.
+    """
+
+    def parts(words: Column) -> Column:
+        def ends_part(i: Column) -> Column:
+            word, before = F.get(words, i - 1), F.get(words, i - 2)
+            return (i == F.size(words)) | (word == before) | (F.pmod(F.xxhash64(before, word), F.lit(_WORDS)) == 0)
+
+        def digests(ends: Column) -> Column:
+            def digest(end: Column, i: Column) -> Column:
+                start = F.coalesce(F.get(ends, i - 1), F.lit(0))
+                return F.xxhash64(F.slice(words, start + 1, end - start))
+
+            return F.transform(ends, digest)
+
+        return _let(F.filter(F.sequence(F.lit(1), F.size(words)), ends_part), digests)
+
+    rest = F.split(F.substring(paragraph, F.lit(_UNSPLIT + 1), F.char_length(paragraph)), _WORD_END)
+    return _let(F.concat(F.array(F.substring(paragraph, 1, _UNSPLIT)), F.array_remove(rest, "")), parts)
+
+
 def paragraph_digests(text: Column) -> Column:
-    """Digests of a text's different paragraphs; none for a NULL or empty text."""
+    """Digests of a text's different paragraphs, long ones in parts; none for a NULL or empty text."""
     pieces = F.filter(F.transform(F.split(text, _PARAGRAPH_END), lambda piece: F.trim(piece)), lambda piece: piece != "")
-    return F.coalesce(F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece))), F.array().cast("array<bigint>"))
+    digests = F.transform(
+        pieces,
+        lambda piece: F.when(F.char_length(piece) > _UNSPLIT, _part_digests(piece)).otherwise(F.array(F.xxhash64(piece))),
+    )
+    return F.coalesce(F.array_distinct(F.flatten(digests)), F.array().cast("array<bigint>"))
 
 
 def _cell(digest: Column, part: int) -> Column:

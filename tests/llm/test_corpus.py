@@ -282,6 +282,16 @@ def test_sketches_recover_all_differences(documents, spark):
         assert r["near"] == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0)
 
 
+def test_an_edit_of_a_text_without_stops_changes_only_nearby_digests(spark):
+    random = Random(9)
+    words = [random.choice(WORDS) for _ in range(600)]
+    texts = [" ".join(words), "".join(words), "kaban " * 600]
+    rows = [(t, t[: len(t) * 3 // 4] + "new " + sentence(random, 100)) for t in texts]
+    a, b = (paragraph_sketch.paragraph_digests(F.col(c)) for c in ("text", "edited"))
+    found = spark.createDataFrame(rows, "text string, edited string").select(F.size(F.array_intersect(a, b)) / F.size(a))
+    assert all(share > 0.6 for share, in found.collect())
+
+
 PAGE = (
     "<html><head><title>No</title></head><body><nav><a>Menu {0}</a></nav><div class='ad'>Buy {0}</div><div id=c><h2>Head {0}"
     "</h2><p>One &amp; {0}<br> two<p>Three {0}</div><div class=comments><p>Me {0}</div><div>Made by us</div><footer>F</footer>"
