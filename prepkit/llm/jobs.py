@@ -15,8 +15,11 @@ from prepkit.llm import (
     html_text,
     language,
     mixing,
+    periodic_runs,
+    quality,
     sharding,
     simhash,
+    source_terms,
     suffixes,
     token_counts,
     toxicity,
@@ -136,3 +139,38 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     return decontamination.contaminated_documents(
         read_table(spark, base, "documents"), read_table(spark, base, "benchmark")
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: their number, the longest one, and digests of all and of the text without them."""
+    lines = F.array_join(
+        F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), ""
+    )
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("period"))))
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    length, start, period = F.col("longest.length"), -F.col("longest.before"), -F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learned without a third of the labels."""
+    held_out = F.coalesce(_remainder("doc_id", 3) == 1, F.lit(False))
+    docs = read_table(spark, base, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    rows = quality.with_statistics(docs)
+    labels = read_table(spark, base, "labels").select("doc_id", "quality")
+    model = quality.fit_quality(rows.filter("not held_out").join(labels, "doc_id"))
+    return quality.score_quality(rows, model)
+
+
+def source_terms_report(spark: SparkSession, base: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return source_terms.source_divergence(read_table(spark, base, "documents"))
