@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Texts are compressed together up to about so many bytes; a longer one is taken by itself.
-_TOGETHER = 4_000_000
+_TOGETHER = 500_000
 
 
 @dataclass
