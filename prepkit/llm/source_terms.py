@@ -28,7 +28,7 @@ from prepkit.sources.catalog import scratch_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Texts are sorted in slices of about so many bytes; a longer text is a slice by itself.
-_SLICE = 16_000_000
+_SLICE = 8_000_000
 _CHARACTER = 8
 # Pairs of counts that are worked out at once.
 _PAIRS = 2_000_000
@@ -302,7 +302,8 @@ def source_divergence(
     )
     p = _column_share(F.col("count"), F.col("total"))
     q = _column_share(F.col("lang_count"), F.col("lang_total"))
-    shares = uses.join(sizes, ["lang", "source"]).join(of_lang, "lang").select(
+    # Both have a row per source at most, while the result has one per pair of sources.
+    shares = uses.join(F.broadcast(sizes), ["lang", "source"]).join(F.broadcast(of_lang), "lang").select(
         "lang", "source", "term", p.alias("p"), q.alias("q")
     )
     marking = shares.filter("p > q").select(
