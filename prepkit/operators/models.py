@@ -1,7 +1,7 @@
-"""Models: principal components, k-means clustering and a decision tree.
+"""Models: principal components, least squares and a decision tree.
 
-Only model-sized results reach the driver: a d x d covariance matrix, k
-cluster centres, or the nodes of a shallow tree. Rows stay distributed.
+Only model-sized results reach the driver: a d x d covariance matrix or the
+nodes of a shallow tree. Rows stay distributed.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
-from pyspark.ml.clustering import KMeans
+from pyspark import cloudpickle
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -185,92 +184,6 @@ def multiple_regression(standardised: DataFrame, features: list[str], target: st
     )
 
 
-# ---------------------------------------------------------------------------
-# k-means
-# ---------------------------------------------------------------------------
-
-
-def _nearest(cols: list[str], centres: list[list[float]]) -> Column:
-    """Index of the nearest centre (squared Euclidean distance), ties to the lower index."""
-    cands = []
-    for ci, c in enumerate(centres):
-        dist: Column = F.lit(0.0)
-        for f, v in zip(cols, c):
-            diff = F.col(f).cast("double") - F.lit(float(v))
-            dist = dist + diff * diff
-        cands.append(F.struct(dist.alias("d"), F.lit(ci).alias("c")))
-    return F.least(*cands).getField("c") if len(cands) > 1 else F.lit(0)
-
-
-def _centres(assigned: DataFrame, cols: list[str], k: int, old: list[list[float]]):
-    rows = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(f).cast("double")).alias(f) for f in cols]
-    ).collect()
-    new = [list(c) for c in old]
-    sizes = [0] * k
-    for r in rows:
-        new[r["cluster"]] = [r[f] for f in cols]
-        sizes[r["cluster"]] = r["_n"]
-    return new, sizes
-
-
-def kmeans_labels(
-    df: DataFrame, key: str, cols: list[str], k: int = 10, seed: int = 0,
-    max_iter: int = 1000,
-) -> tuple[DataFrame, DataFrame]:
-    """Cluster complete rows of ``cols`` (unscaled) into k groups.
-
-    MLlib's k-means (k-means|| start) runs Lloyd iterations with zero
-    tolerance, i.e. until no centre moves: every centre is then the mean of
-    its members and every row is nearest to its own centre. Labels come
-    from the model's own prediction. If MLlib ends before that, Lloyd steps
-    continue from its centres until they no longer move. Returns
-    (key, cluster) and (cluster, size).
-    """
-    rows = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(rows).select(
-        key, *cols, "_features"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=max_iter, tol=0.0).fit(vec)
-    if model.summary.numIter < max_iter and len(model.clusterCenters()) == k:
-        labels = model.transform(vec).select(key, F.col("prediction").cast("int").alias("cluster"))
-    else:
-        labels = _polish(vec.select(key, *cols), key, cols, k, model)
-    size_df = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return labels, size_df
-
-
-def _polish(rows: DataFrame, key: str, cols: list[str], k: int, model) -> DataFrame:
-    """Lloyd steps from the model's centres until they stop moving; an empty
-    cluster is re-seeded with the row farthest from its centre."""
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    while len(centres) < k:
-        centres.append(list(centres[-1]))
-    while True:
-        assigned = rows.withColumn("cluster", _nearest(cols, centres))
-        new, sizes = _centres(assigned, cols, k, centres)
-        empty = [i for i, s in enumerate(sizes) if s == 0]
-        if empty:
-            dist = F.lit(0.0)
-            for ci, c in enumerate(new):
-                d = F.lit(0.0)
-                for f, v in zip(cols, c):
-                    diff = F.col(f).cast("double") - F.lit(float(v))
-                    d = d + diff * diff
-                dist = F.when(F.col("cluster") == ci, d).otherwise(dist)
-            far = assigned.withColumn("_d", dist).orderBy(F.desc("_d"), key).limit(len(empty)).collect()
-            for i, r in zip(empty, far):
-                new[i] = [float(r[f]) for f in cols]
-            centres = new
-            continue
-        shift = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
-        scale = max(1.0, max(abs(v) for c in new for v in c))
-        centres = new
-        if shift <= 1e-12 * scale:
-            break
-    return rows.select(key, _nearest(cols, centres).cast("int").alias("cluster"))
-
-
 # ---------------------------------------------------------------------------
 # Decision tree
 # ---------------------------------------------------------------------------

@@ -33,10 +33,15 @@ _MASK = 0x7FFFFFFFFFFFFFFF
 _TWO_63 = float(2 ** 63)
 
 
+def uniform_of(seed: int, *cols: str) -> Column:
+    """A uniform number in [0, 1) from a hash of the seed and some columns."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return h.bitwiseAND(F.lit(_MASK)).cast("double") / F.lit(_TWO_63)
+
+
 def uniform(key: str, seed: int) -> Column:
     """A uniform number in [0, 1) from a hash of (seed, key)."""
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    return h.bitwiseAND(F.lit(_MASK)).cast("double") / F.lit(_TWO_63)
+    return uniform_of(seed, key)
 
 
 def sample_exact(df: DataFrame, key: str, n: int = 2000, seed: int = 0) -> DataFrame:

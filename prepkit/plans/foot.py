@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.columns import bin_index, row_total, utc_date, utc_hour
 from prepkit.operators.cleaning import dedupe
-from prepkit.operators.models import kmeans_labels
+from prepkit.operators.kmeans import kmeans_labels
 from prepkit.operators.relational import TOTAL_LABEL, data_cube, histogram
 from prepkit.operators.sampling import sample_exact as draw_exact
 from prepkit.operators.sampling import stratified_sample
