@@ -27,6 +27,16 @@ def test_ms949_csv_round_trip(spark):
     assert back.quarantine.count() == 0
 
 
+def test_csv_returns_odd_texts_unchanged(spark):
+    texts = ["", None, " a ", "\tb", ' "x"', '"', '""', "a,b", "two\nlines", "two\r\nlines", "\r", "\n", "\\", '\\"', "NULL", "가"]
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(spark.createDataFrame(rows, "id long, a string, b string"), path, rows_per_file=50)
+    back = read_csv(spark, path, "id long, a string, b string")
+    assert sorted(tuple(r) for r in back.rows.collect()) == rows
+    assert back.quarantine.count() == 0
+
+
 def test_csv_quarantine(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(f"{folder}/part.csv", "w", encoding="utf-8") as fh:
