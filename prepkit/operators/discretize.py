@@ -1,10 +1,8 @@
 """Discretisation: entropy splitting, ChiMerge, the 3-4-5 rule, quantile cuts,
 and assigning rows to intervals.
 
-Entropy splitting and ChiMerge are iterative. Each iteration is one Spark job
-over distributed state (open segments, or live interval counts); only a
-count of what changed returns to the driver, and the state is checkpointed
-between iterations so lineage stays short.
+Entropy splitting is iterative: each depth is one Spark job over the open
+segments. ``chimerge`` holds the passes of ChiMerge.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import nan_to_null
+from prepkit.operators.chimerge import merged_starts
 from prepkit.operators.joins import first_row, join_small
 from prepkit.operators.ordering import sequence_number
 from prepkit.operators.stats import chi_square_from_counts
@@ -178,54 +177,15 @@ def interval_chi_square(ranked: DataFrame, label: str, size: int = 30,
     return pair_tests(counts, label, "k", k_max, p_threshold)
 
 
-def chimerge_boundaries(ranked: DataFrame, label: str, size: int = 30,
-                        p_threshold: float = 0.35) -> DataFrame:
-    """Live interval starts (in units of ``size`` ranks) after ChiMerge converges,
-    plus the final boundary, as (boundary) rank positions.
-
-    Each pass numbers the live intervals, tests the disjoint pairs (0,1),
-    (2,3), ... and removes the start of the right interval of every pair
-    whose p-value exceeds ``p_threshold``; passes repeat until none merges.
-    """
-    spark = ranked.sparkSession
-    counts, k_max = base_interval_counts(ranked, label, size)
-    live = counts.withColumnRenamed("k", "start").checkpoint(eager=True)
-    final = spark.createDataFrame([(k_max * size,)], "boundary bigint")
-    n_live = k_max
-    while n_live >= 2:
-        starts = live.select("start").distinct()
-        ords = sequence_number(starts, ["start"], name="ord")
-        with_ord = join_small(live, ords, "start")
-        tests = pair_tests(with_ord.select("ord", label, "observed"), label, "ord", n_live, p_threshold)
-        merged = tests.filter(F.col("merge")).select((F.col("left") + 1).alias("ord"), F.col("left"))
-        merged = merged.checkpoint()
-        m = merged.count()
-        if m == 0:
-            break
-        relabel = (
-            join_small(ords, merged, "ord")
-            .select("start", F.col("left").alias("left_ord"))
-        )
-        relabel = join_small(relabel, ords.select(F.col("ord").alias("left_ord"),
-                                                  F.col("start").alias("new_start")), "left_ord")
-        live = (
-            join_small(live, relabel.select("start", "new_start"), "start", "left")
-            .select(F.coalesce("new_start", "start").alias("start"), label, "observed")
-            .groupBy("start", label)
-            .agg(F.sum("observed").alias("observed"))
-            .checkpoint(eager=True)
-        )
-        n_live -= m
-    bounds = live.select((F.col("start") * size).alias("boundary")).distinct()
-    return bounds.unionByName(final).distinct()
-
-
 def chimerge_cuts(ranked: DataFrame, x: str, label: str, size: int = 30,
                   p_threshold: float = 0.35) -> DataFrame:
-    """(position, value): for each remaining boundary b other than 0, rank b - 1
-    and the value of x there."""
-    bounds = chimerge_boundaries(ranked, label, size, p_threshold).filter(F.col("boundary") > 0)
-    positions = bounds.select((F.col("boundary") - 1).alias("rank"))
+    """(position, value): for each boundary b other than 0 that ChiMerge leaves,
+    rank b - 1 and the value of x there."""
+    counts, k_max = base_interval_counts(ranked, label, size)
+    starts = merged_starts(counts.withColumnRenamed("k", "start"), label, p_threshold)
+    last = ranked.sparkSession.range(k_max, k_max + 1).select(F.col("id").alias("start"))
+    bounds = starts.unionByName(last).filter(F.col("start") > 0)
+    positions = bounds.select((F.col("start") * size - 1).alias("rank"))
     picked = join_small(ranked.select("rank", F.col(x).alias("value")), positions, "rank")
     return picked.select(F.col("rank").cast("long").alias("position"), F.col("value").cast("long"))
 

@@ -2,6 +2,7 @@
 hand-worked cases, and their laws."""
 
 import math
+from random import Random
 
 import duckdb
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import brute
 from prepkit.functions.distributions import chi2_sf, t_two_sided_p
+from prepkit.operators.chimerge import merged_starts
 from prepkit.operators import discretize, smoothing, scaling, stats, wavelet
 from prepkit.plans import universities
 
@@ -196,3 +198,22 @@ def test_a_stratum_without_candidates_is_drawn_again(spark, monkeypatch):
     )
     picked = sampling.stratified_sample(rows, "part", "id", 20)
     assert {r["part"]: r["count"] for r in picked.groupBy("part").count().collect()} == {0: 10, 1: 10}
+
+
+@pytest.mark.parametrize("per_task", [3, 7, 1000])
+def test_chimerge_across_tasks(spark, per_task):
+    random = Random(per_task)
+    # Classes whose shares change now and then, so that some neighbours are alike and others not.
+    labels = [random.choices("abcd", [1 + 9 * (i // 200 % 4 == j) for j in range(4)])[0] for i in range(1800)]
+    rows = [(i // 30, label) for i, label in enumerate(labels)]
+    counts = spark.createDataFrame(rows, "start long, label string").groupBy("start", "label").agg(
+        F.count("*").alias("observed"))
+    found = sorted(r["start"] for r in merged_starts(counts, "label", per_task=per_task).collect())
+    assert [30 * s - 1 for s in found if s] + [1799] == brute.chimerge_positions(labels, chi2_sf)
+
+
+def test_chimerge_of_few_intervals(spark):
+    schema = "start long, label string, observed long"
+    assert merged_starts(spark.createDataFrame([], schema), "label").collect() == []
+    one_class = spark.createDataFrame([(0, "a", 30), (1, "a", 30)], schema)  # no degree of freedom, so no merge
+    assert sorted(r[0] for r in merged_starts(one_class, "label").collect()) == [0, 1]
