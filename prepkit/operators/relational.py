@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, IntegralType, NumericType, TimestampType
 
 from prepkit.functions.columns import bin_index
 from prepkit.operators.joins import first_row, join_small
@@ -98,45 +98,74 @@ def equal_width_histogram(df: DataFrame, x: str, bins: int = 20) -> DataFrame:
     ).orderBy("bin")
 
 
-def count_distinct_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, distinct_values): exact distinct non-NULL values per column.
+def column_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, whole, number, text, rows): how often each column has each value.
 
-    All columns are counted in one scan; Spark expands each row once per
-    column and de-duplicates (column, value) pairs with partial aggregation.
+    Whole numbers and times (in microseconds) are in ``whole``, other numbers in
+    ``number`` and everything else in ``text``; all three are NULL for NULL. Only
+    these narrow rows are aggregated, first within each task.
     """
-    row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in cols])
-    return row.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("distinct_values"))
-            for c in cols
-        ]))
+    entries = []
+    for name in cols:
+        kind, value = df.schema[name].dataType, F.col(f"`{name}`")
+        whole = number = text = F.lit(None)
+        if isinstance(kind, (DoubleType, FloatType)):
+            number = value + F.lit(0.0)  # turns -0.0 into 0.0
+        elif isinstance(kind, IntegralType):
+            whole = value
+        elif isinstance(kind, TimestampType):
+            whole = F.unix_micros(value)
+        elif isinstance(kind, BinaryType):
+            text = F.hex(value)
+        else:
+            text = value.cast("string")
+        entries.append(F.struct(
+            F.lit(name).alias("column_name"), whole.cast("long").alias("whole"),
+            number.cast("double").alias("number"), text.cast("string").alias("text"),
+        ))
+    return df.select(F.inline(F.array(*entries))).groupBy("column_name", "whole", "number", "text").agg(
+        F.count(F.lit(1)).alias("rows")
     )
 
 
+def _for_every_column(df: DataFrame, cols: list[str], found: DataFrame) -> DataFrame:
+    """``found`` with a row for each column, also if the table is empty."""
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").na.fill(0, [c for c in found.columns if not c.endswith("_value")])
+
+
+def count_distinct_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, distinct_values): exact distinct non-NULL values per column, in one scan."""
+    is_null = F.isnull("whole") & F.isnull("number") & F.isnull("text")
+    found = column_values(df, cols).groupBy("column_name").agg(F.count_if(~is_null).alias("distinct_values"))
+    return _for_every_column(df, cols, found)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, nans, distinct_values, min_value and max_value.
 
     NULL and NaN are no values; text compares exactly as stored. The number
     range is NULL for columns that hold no numbers. One scan serves all columns.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    entries = []
-    for i, field in enumerate(df.schema):
-        c = F.col(f"`{field.name}`")
-        floating = isinstance(field.dataType, (DoubleType, FloatType))
-        value = F.when(~F.isnan(c), c + F.lit(0.0)) if floating else c  # adding 0.0 turns -0.0 into 0.0
-        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(value).alias(f"_d{i}"),
-                 (F.count_if(F.isnan(c)) if floating else F.lit(0)).cast("long").alias(f"_nan{i}")]
-        low = high = F.lit(None).cast("double")
-        if isinstance(field.dataType, NumericType):
-            aggs += [F.min(value).cast("double").alias(f"_lo{i}"), F.max(value).cast("double").alias(f"_hi{i}")]
-            low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        entries.append(F.struct(
-            F.lit(field.name).alias("column_name"), F.col("_rows").alias("rows"),
-            (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"), F.col(f"_nan{i}").alias("nans"),
-            F.col(f"_d{i}").alias("distinct_values"), low.alias("min_value"), high.alias("max_value"),
-        ))
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    numbers = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
+    is_null = F.isnull("whole") & F.isnull("number") & F.isnull("text")
+    is_nan = F.coalesce(F.isnan("number"), F.lit(False))
+    # Decimals are kept as text.
+    value = F.coalesce(F.col("whole").cast("double"), F.when(~is_nan, F.col("number")), F.col("text").try_cast("double"))
+    value = F.when(F.col("column_name").isin(numbers), value)
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    found = column_values(df, df.columns).groupBy("column_name").agg(
+        F.sum("rows").alias("rows"),
+        rows_with(is_null).alias("nulls"),
+        rows_with(is_nan).alias("nans"),
+        F.count_if(~is_null & ~is_nan).alias("distinct_values"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+    return _for_every_column(df, df.columns, found)
 
 
 def latest_rows(df: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:

@@ -2,14 +2,20 @@
 
 Pairwise statistics use Spark's ``regr_*`` aggregates, which keep exactly the
 rows where both sides are present and merge partial moments, so one pass of
-partial aggregation serves any number of column pairs and groups.
+partial aggregation serves any number of column pairs and groups. The full
+correlation matrix comes from matrix products instead.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +23,9 @@ from prepkit.functions.columns import bin_index, nan_to_null
 from prepkit.functions.distributions import chi2_sf_col, t_two_sided_p
 from prepkit.operators.joins import first_row, join_small
 
+# Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _as_doubles(df: DataFrame, cols: list[str]) -> DataFrame:
     """Cast to double once, NaN folded into NULL, before the aggregates."""
@@ -41,19 +50,60 @@ def _r(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     return F.when(ok, sxy / F.sqrt(sxx * syy))
 
 
+def _pair_sums(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(i, j, n, sx, sy, sxx, syy, sxy) for every two columns, over the rows where both are present.
+
+    Each task multiplies its batches as matrices: the values with 0 for missing
+    ones, their squares, and a mask of what is present. Values are taken from
+    their column's mean, so that large ones lose nothing.
+    """
+    centre = df.agg(*[F.avg(c) for c in cols]).first()
+    means, d = np.array([m or 0.0 for m in centre]), len(cols)
+    names = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(names), d, d))
+        for batch in batches:
+            x = batch.to_numpy(dtype=float) - means
+            present = ~np.isnan(x)
+            x, there = np.where(present, x, 0.0), present.astype(float)
+            one, square = x.T @ there, (x * x).T @ there
+            sums += np.stack([there.T @ there, one, one.T, square, square.T, x.T @ x])
+        place = np.indices((d, d)).reshape(2, -1)
+        yield pd.DataFrame({"i": place[0], "j": place[1], **dict(zip(names, sums.reshape(len(names), -1)))})
+
+    parts = df.select(*cols).mapInPandas(add_up, "i int, j int, " + ", ".join(f"{n} double" for n in names))
+    return parts.groupBy("i", "j").agg(*[F.sum(n).alias(n) for n in names])
+
+
 def correlation_matrix(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Pearson matrix as rows (…by, col_a, col_b, r, n), diagonal included.
 
     Each pair uses the rows where both columns are present; r is NULL when
     fewer than two such rows exist or a side is constant over them.
     """
-    by = list(by or [])
+    df = _as_doubles(df.select(*(by or []), *cols), cols)
+    if by:
+        return _grouped_correlations(df, cols, by)
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    xx, yy, xy = (F.col(s) - a * b / n for s, a, b in (("sxx", sx, sx), ("syy", sy, sy), ("sxy", sx, sy)))
+    # What rounding leaves of a constant column's spread is no spread.
+    varies = (n >= 2) & (xx > 1e-12 * F.col("sxx")) & (yy > 1e-12 * F.col("syy"))
+    r = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), xy / F.sqrt(xx * yy))))
+    name = F.array(*map(F.lit, cols))
+    return _pair_sums(df, cols).select(
+        F.get(name, "i").alias("col_a"), F.get(name, "j").alias("col_b"),
+        F.when(F.col("i") == F.col("j"), F.when(varies, 1.0)).otherwise(r).alias("r"), n.cast("long").alias("n"),
+    )
+
+
+def _grouped_correlations(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
+    """Correlations per group, with one aggregate for each pair of columns."""
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
     aggs = []
     for i, j in pairs:
         aggs += _moment_aggs(cols[i], cols[j], f"{i}_{j}", means=False)
-    df = _as_doubles(df.select(*by, *cols), cols)
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    grouped = df.groupBy(*by).agg(*aggs)
     entries = []
     for i, j in pairs:
         t = f"{i}_{j}"
@@ -61,11 +111,8 @@ def correlation_matrix(df: DataFrame, cols: list[str], by: list[str] | None = No
         if i == j:
             r = F.when(r.isNotNull(), F.lit(1.0))
         n = F.col(f"n_{t}").cast("long")
-        entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                r.alias("r"), n.alias("n")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                    r.alias("r"), n.alias("n")))
+        for a, b in {(i, j), (j, i)}:
+            entries.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"), r.alias("r"), n.alias("n")))
     return grouped.select(*by, F.inline(F.array(*entries)))
 
 
@@ -185,25 +232,35 @@ def pair_counts(df: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def contingency_table(df: DataFrame, a: str, b: str) -> DataFrame:
+def contingency_table(df: DataFrame, a: str, b: str, block: int = 1000) -> DataFrame:
     """Dense (a, b, observed, expected) over every pair of seen categories.
 
     Unseen pairs have observed 0; expected = total(a) * total(b) / n. The
     counts come from one partial aggregation; the margins come from those
-    counts. One row with all categories of ``b`` is put next to each category
-    of ``a``. Without a complete pair the table is empty.
+    counts. Both lists of categories are dealt into blocks of about ``block``,
+    and every two blocks meet, so no task or row holds a whole list. Without a
+    complete pair the table is empty.
     """
     counts = pair_counts(df, a, b)
     ra = counts.groupBy(a).agg(F.sum("observed").alias("_ra"))
     cb = counts.groupBy(b).agg(F.sum("observed").alias("_cb"))
-    columns = cb.agg(F.collect_list(F.struct(b, "_cb")).alias("_columns"), F.sum("_cb").alias("_n"))
-    grid = ra.withColumn("_all", F.lit(1)).join(columns.withColumn("_all", F.lit(1)), "_all")
-    grid = grid.select(a, "_ra", "_n", F.inline("_columns"))
+    lists = counts.agg(
+        F.count_distinct(a).alias("a"), F.count_distinct(b).alias("b"), F.sum("observed").alias("n")
+    ).first()
+    blocks = {c: max(1, math.ceil(lists[name] / block)) for c, name in ((a, "a"), (b, "b"))}
+
+    def dealt(margin: DataFrame, own: str, other: str) -> DataFrame:
+        return margin.withColumns({
+            f"_block_{own}": F.pmod(F.xxhash64(own), F.lit(blocks[own])).cast("int"),
+            f"_block_{other}": F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))),
+        })
+
+    grid = dealt(ra, a, b).join(dealt(cb, b, a), [f"_block_{a}", f"_block_{b}"])
     table = join_small(grid, counts, [a, b], "left")
     return table.select(
         a, b,
         F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
-        (F.col("_ra").cast("double") * F.col("_cb") / F.col("_n")).alias("expected"),
+        (F.col("_ra").cast("double") * F.col("_cb") / F.lit(lists["n"])).alias("expected"),
     )
 
 

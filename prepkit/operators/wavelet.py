@@ -102,28 +102,26 @@ def haar_decompose(signal: DataFrame, group_by: list[str], levels: int = 12) ->
     def full_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")
         b = int(pdf["_blk"].iloc[0])
-        coeffs, firsts = _transform(pdf["value"].to_numpy(dtype="float64"), levels, None)
+        coeffs, _ = _transform(pdf["value"].to_numpy(dtype="float64"), levels, None)
         frames = []
         keys = {g: pdf[g].iloc[0] for g in group_by}
         for kind, lev, vals in coeffs:
             base = b * (block >> lev)
             frames.append(pd.DataFrame({"kind": kind, "level": lev,
                                         "idx": base + np.arange(len(vals)), "value": vals}))
-        if b == 0:
-            frames.append(pd.DataFrame({"kind": "first", "level": np.arange(levels),
-                                        "idx": 0, "value": np.asarray(firsts)}))
         res = pd.concat(frames, ignore_index=True)
         for g, v in keys.items():
             res[g] = v
         return res[list(out_schema.fieldNames())]
 
     full_out = full.groupBy(*group_by, "_blk").applyInPandas(full_blocks, out_schema)
-    full_out = full_out.persist()
+    def level_firsts(pdf: pd.DataFrame) -> pd.DataFrame:
+        _, firsts = _transform(pdf.sort_values("idx")["value"].to_numpy(dtype="float64"), levels, None)
+        return pdf[group_by].head(1).assign(_firsts=[firsts])
 
-    wraps = (
-        full_out.filter(F.col("kind") == "first")
-        .groupBy(*group_by)
-        .agg(F.sort_array(F.collect_list(F.struct("level", "value"))).alias("_firsts"))
+    # The first values of all levels depend on a signal's first block alone.
+    wraps = full.filter(F.col("_blk") == 0).groupBy(*group_by).applyInPandas(
+        level_firsts, f"{group_ddl}, _firsts array<double>"
     )
     part_with = join_small(part, wraps, group_by, "left")
 
@@ -131,7 +129,7 @@ def haar_decompose(signal: DataFrame, group_by: list[str], levels: int = 12) ->
         pdf = pdf.sort_values("idx")
         b = int(pdf["_blk"].iloc[0])
         w = pdf["_firsts"].iloc[0]
-        firsts = None if w is None or len(w) == 0 else [float(s["value"]) for s in w]
+        firsts = None if w is None else list(w)
         coeffs, _ = _transform(pdf["value"].to_numpy(dtype="float64"), levels, firsts)
         frames = []
         for kind, lev, vals in coeffs:
@@ -144,4 +142,4 @@ def haar_decompose(signal: DataFrame, group_by: list[str], levels: int = 12) ->
         return res[list(out_schema.fieldNames())]
 
     part_out = part_with.groupBy(*group_by, "_blk").applyInPandas(partial_block, out_schema)
-    return full_out.filter(F.col("kind") != "first").unionByName(part_out)
+    return full_out.unionByName(part_out)

@@ -217,3 +217,29 @@ def test_chimerge_of_few_intervals(spark):
     assert merged_starts(spark.createDataFrame([], schema), "label").collect() == []
     one_class = spark.createDataFrame([(0, "a", 30), (1, "a", 30)], schema)  # no degree of freedom, so no merge
     assert sorted(r[0] for r in merged_starts(one_class, "label").collect()) == [0, 1]
+
+
+def test_correlation_of_missing_and_constant_values(spark):
+    nan, big = float("nan"), 1e9
+    rows = [(1.0, big, 5.0, None), (2.0, big + 2, 5.0, 1.0), (None, big + 1, 5.0, 7.0), (4.0, big + 3, 5.0, nan), (3.0, nan, 5.0, 2.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    found = {(r["col_a"], r["col_b"]): (r["r"], r["n"]) for r in stats.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    x = np.array([[np.nan if v is None else v for v in row] for row in rows])
+    for (a, b), (r, n) in found.items():
+        i, j = "abcd".index(a), "abcd".index(b)
+        both = x[~np.isnan(x[:, i]) & ~np.isnan(x[:, j])]
+        assert n == len(both)
+        if "c" in (a, b) or n < 2:
+            assert r is None
+        else:
+            assert r == pytest.approx(np.corrcoef(both[:, i], both[:, j])[0, 1])
+    assert len(found) == 16
+
+
+def test_contingency_table_in_small_blocks(spark):
+    random = Random(6)
+    rows = [(random.choice("abcdefghijk"), random.choice("uvwxyz")) for _ in range(90)] + [(None, "u"), ("a", None)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert sorted(stats.contingency_table(df, "a", "b", block=2).collect()) == sorted(stats.contingency_table(df, "a", "b").collect())
+    found = {(r["a"], r["b"]): r["observed"] for r in stats.contingency_table(df, "a", "b", block=2).collect()}
+    assert found == {(a, b): rows.count((a, b)) for a in {r[0] for r in rows} - {None} for b in {r[1] for r in rows} - {None}}
