@@ -12,6 +12,13 @@ from prepkit.sources.catalog import scratch_dir
 ROW = "_row"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` read back from Parquet files in the shared scratch folder."""
+    path = f"{scratch_dir(df.sparkSession).rstrip('/')}/rows/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def numbered_rows(df: DataFrame) -> DataFrame:
     """``df`` stored in the shared scratch folder, each row with a unique ``_row``.
 
@@ -19,6 +26,4 @@ def numbered_rows(df: DataFrame) -> DataFrame:
     are stored with it, rows that are equal otherwise stay apart, and a lost
     executor cannot change a number that was already used.
     """
-    path = f"{scratch_dir(df.sparkSession).rstrip('/')}/rows/{uuid.uuid4().hex}"
-    df.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.sources.catalog import scratch_dir
+from prepkit.llm.rows import stored
 
 # Bytes at an anchor whose hash is compared.
 _LEADING = 64
@@ -173,27 +173,29 @@ def remove_repeated_passages(
     """
     if length < _LEADING:
         raise ValueError(f"length must be at least {_LEADING}")
-    scratch_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     # Two hashes of the text tell different texts apart; copies share their rows below.
     texts = docs.select(
         F.col(id_column).alias("doc"),
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-1)).alias("id"),
         F.xxhash64(text).alias("key"),
         F.xxhash64(F.lit(1), text).alias("other_key"),
         text.alias("text"),
     )
+    id_hash = F.xxhash64("doc")
     of_run = ["key", "other_key", "first", "last", "anchor", "leading", "whole"]
     runs = (
-        _runs(texts.select("id", "key", "other_key", "text"), length)
+        _runs(texts.select(id_hash.alias("id"), "key", "other_key", "text"), length)
         .groupBy(*of_run)
         .agg(F.count("*").alias("n"), F.min("id").alias("id"))
-        .checkpoint()
     )
-    different = runs.groupBy("leading", "whole").agg(
-        F.sum("n").alias("n"), F.min(F.struct("key", "other_key", "first", "last", "anchor", "id")).alias("one")
+    # Most runs begin like no other, and go. Both sides use all columns of ``runs``, so it is computed and moved once.
+    shared = runs.groupBy("leading").agg(F.sum("n").alias("n"), F.min("id").alias("id")).filter("n > 1 and id is not null")
+    runs = stored(runs.join(shared.select("leading"), "leading", "left_semi"))
+    different = stored(
+        runs.groupBy("leading", "whole").agg(
+            F.sum("n").alias("n"), F.min(F.struct("key", "other_key", "first", "last", "anchor", "id")).alias("one")
+        )
     )
-    different = different.checkpoint()
     equal = runs.join(different.filter("n > 1").select("leading", "whole"), ["leading", "whole"]).select(
         "key", "other_key", F.col("first").alias("start"), (F.col("last") + length).alias("end")
     )
@@ -208,7 +210,9 @@ def remove_repeated_passages(
             F.xxhash64("leading", F.least("own", "with"), F.greatest("own", "with")).alias("bucket"),
         )
     )
-    cut = texts.join(unsure, ["key", "other_key", "id"]).select(
+    # Of equal texts only one is compared. That is no join key, so this join and the last share one exchange of the texts.
+    one_copy = F.col("id").bitwiseXOR(id_hash) == 0
+    cut = texts.join(unsure, ["key", "other_key"]).filter(one_copy).select(
         "bucket", "whole", "key", "other_key", "first",
         (F.col("anchor") - F.col("first")).alias("before"),
         F.substring("text", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + length).cast("int")).alias("run"),
