@@ -134,28 +134,40 @@ def _tree(html: str) -> _Element:
 
 
 def _best_matches(a: list[_Element], b: list[_Element], known: dict) -> list[list[int]]:
-    """Sizes of the largest matchings of all beginnings of two lists of elements."""
+    """Sizes of the largest matchings of all beginnings of two lists of elements, from those of their pairs."""
     table = [[0] * (len(b) + 1)]
     for x in a:
         above, row = table[-1], [0]
         for j, y in enumerate(b):
-            both = above[j] + _matching(x, y, known) if x.tag == y.tag else 0
+            both = above[j] + known[id(x), id(y)] if x.tag == y.tag else 0
             row.append(max(above[j + 1], row[j], both))
         table.append(row)
     return table
 
 
-def _matching(a: _Element, b: _Element, known: dict) -> int:
-    """Size of the largest matching of two trees with equal roots."""
-    key = (id(a), id(b))
-    if key not in known:
-        known[key] = 1 + _best_matches(a.children(), b.children(), known)[-1][-1]
-    return known[key]
+def _matching_sizes(a: _Element, b: _Element) -> dict[tuple[int, int], int]:
+    """Size of the largest matching of two trees and of all their parts that can match.
+
+    Works from the leaves up with a list of its own, so pages can be nested to any depth.
+    """
+    known: dict[tuple[int, int], int] = {}
+    waiting = [(a, b, False)]
+    while waiting:
+        x, y, parts_known = waiting.pop()
+        if (id(x), id(y)) in known:
+            continue
+        xs, ys = x.children(), y.children()
+        if parts_known or not xs or not ys:
+            known[id(x), id(y)] = 1 + _best_matches(xs, ys, known)[-1][-1]
+        else:
+            waiting.append((x, y, True))
+            waiting.extend((p, q, False) for p in xs for q in ys if p.tag == q.tag)
+    return known
 
 
 def _template(a: _Element, b: _Element) -> set[int]:
     """Ids of the elements of ``a`` that match one of ``b`` with the same text of its own."""
-    known: dict = {}
+    known = _matching_sizes(a, b)
     found: set[int] = set()
     waiting = [(a, b)]
     while waiting:

@@ -130,8 +130,9 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents whose toxicity is below the threshold."""
-    scored = toxicity.score_toxicity(docs, _learned_toxicity(spark, base))
-    return scored.filter("predicted = 0").select(*docs.columns)
+    # The verdict is a column of its own, as the documents may have a score from elsewhere.
+    texts = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return toxicity.score_toxicity(texts, _learned_toxicity(spark, base)).filter("predicted = 0").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

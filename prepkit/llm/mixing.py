@@ -44,7 +44,8 @@ def target_sizes(sources: DataFrame, max_copies: int) -> DataFrame:
             F.count(F.when(capped, 1)),
         ).first()
         if sums[3] == full:
-            return sources.withColumn("target", F.least(limit, F.col("weight") * per_weight).cast("double"))
+            share = F.when(F.col("weight") > 0, F.least(limit, F.col("weight") * per_weight)).otherwise(0)
+            return sources.withColumn("target", share.cast("double"))
         full = sums[3]
         per_weight = float(sums[0] - sums[1]) / float(sums[2]) if sums[2] else float("inf")
 

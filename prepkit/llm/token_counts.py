@@ -10,6 +10,8 @@ many documents there are.
 from __future__ import annotations
 
 import base64
+import re
+from collections.abc import Iterator
 
 import pandas as pd
 import tiktoken
@@ -22,6 +24,20 @@ from prepkit.sources.catalog import scratch_dir
 # Splits a text into letters, digits, other signs and white space before pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern takes white space as one piece, but for its last character if a word follows. The tokenizer
+# can't split off very long pieces, so they are taken out here. Python's \s has four signs more than the pattern's.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
+
+def _pieces(text: str) -> Iterator[tuple[bool, str]]:
+    """(whether it is one piece, part) for the parts of a text, cut at very long white space."""
+    done = 0
+    for space in _LONG_SPACE.finditer(text):
+        yield False, text[done:space.start()]
+        done = space.end() - (space.end() < len(text))
+        yield True, text[space.start():done]
+    yield False, text[done:]
+
 
 def token_count(text: Column, rank_file: str) -> Column:
     """Number of tokens of a string column by the byte-pair ranks in ``rank_file``.
@@ -31,18 +47,21 @@ def token_count(text: Column, rank_file: str) -> Column:
     """
     with open(rank_file, "rb") as file:
         lines = file.read()
-    made: list[tiktoken.Encoding] = []
+    made: list[tuple[tiktoken.Encoding, tiktoken.Encoding]] = []
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         if not made:
             pairs = (line.split() for line in lines.splitlines() if line.strip())
             ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-            made.append(
-                tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            )
-        encode = made[0].encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+            made.append(tuple(
+                tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                for pattern in (SPLIT_PATTERN, r"(?s).+")
+            ))
+        by_piece = made[0]
+        return pd.Series(
+            [sum(len(by_piece[whole].encode_ordinary(x)) for whole, x in _pieces(t)) if t else 0 for t in texts], dtype="int64"
+        )
 
     return count(text)
 
