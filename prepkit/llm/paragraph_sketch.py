@@ -1,224 +1,165 @@
 """Document fingerprints that tell how two versions of a text differ.
 
 A text is the set of its paragraphs' digests, and its fingerprint an invertible
-Bloom lookup table of that set: each digest is folded into three cells that
-keep a count, the digests' exclusive or and that of their checksums. Two tables
-are subtracted cell by cell, which cancels all shared paragraphs. Cells with a
-single digest left reveal it; taking it out of its other cells reveals more,
-until the table is empty and every difference is known.
-
-One table resolves a few differences. Longer texts are compared by larger
-sketches, made of several such tables among which the digests are dealt, so the
-work follows the number of paragraphs. If a table can't be emptied, a sketch
-with twice as many is tried.
+Bloom lookup table of that set: each digest is folded into three cells, one in
+each part of the table, that keep a count, the digests' exclusive or and that of
+their checksums. Subtracting the cells of another version cancels all shared
+paragraphs. A cell with a single digest left reveals it; taking it out of its
+other cells reveals more, until the table is empty and every difference is known.
+
+A fingerprint resolves changes to about half of its text. If two texts differ by
+more, larger tables are compared, and larger ones again for the few pairs whose
+digests share all their cells. Subtracting fingerprints gives the same cells as
+adding one text's digests and subtracting the other's, which is what is done here.
+
+Cells are plain rows, which Spark adds up and peels by compiled aggregates. The
+parts take turns at being peeled: in one part, no digest shows up twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Paragraphs here end at a line break or the end of a sentence.
-_PARAGRAPH_END = r"(?<=[.!?\n])"
-# Characters after which a longer paragraph is split further, at about one in so many word ends.
-_UNSPLIT = 100
-_WORDS = 8
-# In text without spaces, every character after the first 40 counts as a word.
-_WORD_END = r"(?<=\s)|(?<=\S{40})"
-# Cells of a table, in three equal parts of which each has one cell for a digest.
-CELLS = 24
-_PART = CELLS // 3  # a power of two
-# Tables per section; a text is first split into sections, then into tables.
-_SECTION = 64
-# Differences that a table is expected to resolve, and how often it is tried with more tables.
-_PER_TABLE = 10
-_ATTEMPTS = 4
-_ROUNDS = 12
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def _part_digests(paragraph: Column) -> Column:
-    """Digests of the parts of a long paragraph.
-
-    A part ends where the last two words are equal or their hash says so. This
-    depends on nothing else, so an edit leaves the parts away from it as they are.
-    """
-
-    def parts(words: Column) -> Column:
-        def ends_part(i: Column) -> Column:
-            word, before = F.get(words, i - 1), F.get(words, i - 2)
-            return (i == F.size(words)) | (word == before) | (F.pmod(F.xxhash64(before, word), F.lit(_WORDS)) == 0)
-
-        def digests(ends: Column) -> Column:
-            def digest(end: Column, i: Column) -> Column:
-                start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-                return F.xxhash64(F.slice(words, start + 1, end - start))
+from prepkit.llm.rows import stored
 
-            return F.transform(ends, digest)
-
-        return _let(F.filter(F.sequence(F.lit(1), F.size(words)), ends_part), digests)
-
-    rest = F.split(F.substring(paragraph, F.lit(_UNSPLIT + 1), F.char_length(paragraph)), _WORD_END)
-    return _let(F.concat(F.array(F.substring(paragraph, 1, _UNSPLIT)), F.array_remove(rest, "")), parts)
+# A paragraph here has 80 characters and ends with the next sentence, line, or word whose last letter is one of a few.
+# As that depends on the text alone, an edit leaves the parts away from it as they are. Text without any such place
+# is cut after 250 characters.
+_PARAGRAPH = r"(?s).{80,250}?(?:[.!?\n。！？]|(?<=[a-e])\s)|.{1,250}"
+_PARTS = 3
+# Times that each part is peeled before a table counts as too small.
+_TURNS = 2
+# A cell's slot tells its table and part: 0 to 2 for the difference of the fingerprints, 4 to 6 for a larger table.
+# Slots 3 and 7 hold the digests that were recovered from them, each in a cell of its own.
+_RECOVERED = 3
+_LARGER = 4
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of a text's different paragraphs, long ones in parts; none for a NULL or empty text."""
-    pieces = F.filter(F.transform(F.split(text, _PARAGRAPH_END), lambda piece: F.trim(piece)), lambda piece: piece != "")
-    digests = F.transform(
-        pieces,
-        lambda piece: F.when(F.char_length(piece) > _UNSPLIT, _part_digests(piece)).otherwise(F.array(F.xxhash64(piece))),
-    )
-    return F.coalesce(F.array_distinct(F.flatten(digests)), F.array().cast("array<bigint>"))
-
+    """Digests of a text's different paragraphs; none for a NULL or empty text."""
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), F.lit(0))
+    return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(F.trim(piece))))
 
-def _cell(digest: Column, part: int) -> Column:
-    """The cell, counted within its part, that holds a digest."""
-    return F.shiftrightunsigned(digest, 8 + 12 * part).bitwiseAND(F.lit(_PART - 1).cast("long"))
 
+def _cells_for(digests: Column) -> Column:
+    """Cells in each part, a power of two, of a table that resolves so many digests."""
+    return F.pow(2.0, F.greatest(F.lit(3), F.ceil(F.log2(digests / 2 + 1)))).cast("long")
 
-def _in_cell(digest: Column, index: Column) -> Column:
-    own = F.when(index < _PART, _cell(digest, 0)).when(index < 2 * _PART, _cell(digest, 1)).otherwise(_cell(digest, 2))
-    return own == index % _PART
 
+def _place(digest: Column, slot: Column, cells: Column, seed: int) -> Column:
+    """The cell of a digest in a slot; larger tables use other places, which change with ``seed``."""
+    return F.xxhash64(digest, slot + F.when(slot >= _LARGER, 8 * seed).otherwise(0)).bitwiseAND(cells - 1)
 
-def _changed(cell: Column, digest: Column, by: Column) -> Column:
-    """A cell after adding a digest ``by`` times (1 or -1)."""
-    return F.struct(
-        (cell["count"] + by).alias("count"),
-        cell["digest"].bitwiseXOR(digest).alias("digest"),
-        cell["check"].bitwiseXOR(F.xxhash64(digest)).alias("check"),
-    )
 
+def _check(digest: Column) -> Column:
+    return F.xxhash64(F.lit(-1), digest).bitwiseAND(F.lit(0xFFFFFFFF))
 
-def sketch(digests: Column) -> Column:
-    """The table of a set of digests, an array of cells (count, digest, check)."""
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    empty = F.struct(zero.alias("count"), zero.alias("digest"), zero.alias("check"))
 
-    def cells(part: int) -> Column:
-        return F.transform(
-            F.sequence(zero, F.lit(_PART - 1).cast("long")),
-            lambda i: F.aggregate(
-                F.filter(digests, lambda d: _cell(d, part) == i), empty, lambda cell, d: _changed(cell, d, one)
-            ),
-        )
+def _added_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per cell that isn't empty."""
+    sums = rows.groupBy(*keys, "cells", "slot", "cell").agg(
+        F.sum("count").alias("count"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")
+    )
+    return sums.filter("count <> 0 or digest <> 0")
 
-    return F.concat(*map(cells, range(3)))
 
+def fingerprints(texts: DataFrame, keys: list[str], digests: str = "digests") -> DataFrame:
+    """(keys, ``fingerprint``) of each row's set of digests; equal sets have equal ones.
 
-def fingerprint(digests: Column) -> Column:
-    """The table of a text as hexadecimal digits; equal texts have equal ones."""
-    cells = F.transform(
-        sketch(digests), lambda c: F.concat(F.lpad(F.hex(c["count"]), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"))
+    After the number of cells in a part, it lists the cells that aren't empty as
+    ``part.cell.count.digest.checksum``, all in hexadecimal digits. Rows with an
+    empty set have none. ``keys`` must tell rows apart.
+    """
+    digest, slot = F.col("digest"), F.col("slot")
+    each = texts.select(*keys, _cells_for(F.size(digests) / 2).alias("cells"), F.explode(digests).alias("digest"))
+    rows = each.select("*", F.explode(F.lit([*range(_PARTS)])).alias("slot")).select(
+        *keys, "cells", "slot", _place(digest, slot, F.col("cells"), 0).alias("cell"),
+        F.lit(1).alias("count"), "digest", _check(digest).alias("check"),
     )
-    return F.lower(F.array_join(cells, ""))
-
-
-def _subtracted(a: Column, b: Column) -> Column:
-    return F.zip_with(
-        a,
-        b,
-        lambda x, y: F.struct(
-            (x["count"] - y["count"]).alias("count"),
-            x["digest"].bitwiseXOR(y["digest"]).alias("digest"),
-            x["check"].bitwiseXOR(y["check"]).alias("check"),
-        ),
+    cell = F.lower(F.concat_ws(".", *[F.hex(c) for c in ("slot", "cell", "count", "digest", "check")]))
+    listed = F.array_join(F.sort_array(F.collect_list(cell)), " ")
+    return _added_up(rows, keys).groupBy(*keys).agg(
+        F.concat_ws(" ", F.lower(F.hex(F.max("cells"))), listed).alias("fingerprint")
     )
 
 
-def _peeled(cells: Column) -> Column:
-    """Number of digests in a subtracted table, or NULL if they can't all be recovered."""
-
-    def single(cell: Column) -> Column:
-        return (F.abs(cell["count"]) == 1) & (F.xxhash64(cell["digest"]) == cell["check"])
-
-    def without(state: Column, singles: Column) -> Column:
-        cells_left = F.transform(
-            state["cells"],
-            lambda cell, i: F.aggregate(
-                F.filter(singles, lambda s: _in_cell(s["digest"], i)),
-                cell,
-                lambda c, s: _changed(c, s["digest"], -s["count"]),
-            ),
-        )
-        return F.struct(cells_left.alias("cells"), (state["found"] + F.size(singles)).alias("found"))
-
-    def peel(state: Column, _: Column) -> Column:
-        singles = F.array_distinct(F.filter(state["cells"], single))
-        return _let(singles, lambda s: F.when(F.size(s) == 0, state).otherwise(without(state, s)))
-
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-
-    def clean(cell: Column) -> Column:
-        return (cell["count"] == 0) & (cell["digest"] == 0)
-
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_ROUNDS)),
-        start,
-        peel,
-        lambda end: F.when(F.forall(end["cells"], clean), end["found"]),
+def _tables(pairs: DataFrame, keys: list[str], seed: int) -> DataFrame:
+    """Cells of both tables of each pair, in which the second text's digests are subtracted."""
+    signed = F.concat(
+        F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("count"))),
+        F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("count"))),
+    )
+    # Fingerprints of different sizes are compared at the smaller one: the larger folds into it.
+    small, large = _cells_for(F.least(F.size("a"), F.size("b")) / 2), _cells_for(F.size("a") + F.size("b"))
+    each = pairs.select(*keys, small.alias("small"), (2 * large * 2**seed).alias("large"), F.inline(signed))
+    slots = [t + part for t in (0, _LARGER) for part in range(_PARTS)]
+    rows = each.select("*", F.explode(F.lit(slots)).alias("slot")).withColumn(
+        "cells", F.when(F.col("slot") >= _LARGER, F.col("large")).otherwise(F.col("small"))
+    )
+    place = _place(F.col("digest"), F.col("slot"), F.col("cells"), seed)
+    return _added_up(
+        rows.select(*keys, "cells", "slot", place.alias("cell"), "count", "digest", _check(F.col("digest")).alias("check")), keys
     )
 
 
-def _table_difference(a: Column, b: Column) -> Column:
-    return _peeled(_subtracted(sketch(a), sketch(b)))
-
-
-def _summed(parts: Column, part_of: Callable[[Column], Column], sides: Column, count: Callable[[Column], Column]) -> Column:
-    """Sum of ``count`` over the parts into which both sides' digests fall; NULL once a part has none."""
-
-    def add(total: Column, i: Column) -> Column:
-        inside = F.struct(*[F.filter(sides[side], lambda d: part_of(d) == i).alias(side) for side in ("a", "b")])
-        return F.when(total.isNotNull(), total + _let(inside, count))
-
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), parts - 1), F.lit(0), add)
-
-
-def _dealt_difference(sides: Column, tables: Column) -> Column:
-    """Differences found by dealing the digests among ``tables`` tables; NULL if one of them fails."""
-
-    def table(digest: Column) -> Column:
-        return F.shiftrightunsigned(digest, 40) % tables
-
-    def of_section(section: Column) -> Column:
-        inside = F.least(tables, F.lit(_SECTION).cast("long"))
-        return _summed(inside, lambda d: table(d) % _SECTION, section, lambda x: _table_difference(x["a"], x["b"]))
-
-    sections = F.ceil(tables / _SECTION)
-    return _summed(sections, lambda d: F.floor(table(d) / _SECTION), sides, of_section)
+def _peeled(cells: DataFrame, keys: list[str], part: int, seed: int) -> DataFrame:
+    """Take the digests that are alone in a cell of one part out of the other parts, and keep them as recovered."""
+    slot, count, digest = F.col("slot"), F.col("count"), F.col("digest")
+    single = (slot % _LARGER == part) & (F.abs(count) == 1) & (F.col("check") == _check(digest))
+    # Where such a digest goes: to the recovered ones, and out of both other parts.
+    goes_to = [_RECOVERED, *(other for other in range(_PARTS) if other != part)]
+    rows = cells.select("*", F.explode(F.when(single, F.lit(goes_to)).otherwise(F.lit([-1]))).alias("to"))
+    to = F.col("to")
+    new = F.when(to < 0, slot).otherwise(slot - slot % _LARGER + to)
+    rows = rows.withColumn("new", new)
+    cell = F.when(to < 0, F.col("cell")).when(to == _RECOVERED, digest).otherwise(
+        _place(digest, F.col("new"), F.col("cells"), seed)
+    )
+    taken = F.when((to < 0) | (to == _RECOVERED), count).otherwise(-count)
+    return _added_up(
+        rows.select(*keys, "cells", F.col("new").alias("slot"), cell.alias("cell"), taken.alias("count"), "digest", "check"), keys
+    )
 
 
-def differing_paragraphs(a: Column, b: Column) -> Column:
-    """Number of digests that only one of two sets has, recovered from their sketches.
+def _compared(pairs: DataFrame, keys: list[str], seed: int) -> DataFrame:
+    """(keys, only_a, only_b), both NULL if neither table could be emptied."""
+    cells = _tables(pairs, keys, seed)
+    for turn in range(_TURNS * _PARTS):
+        cells = _peeled(cells, keys, turn % _PARTS, seed)
+    slot = F.col("slot")
 
-    The sets themselves are only compared if the largest sketch fails, which
-    takes digests that share all their cells.
-    """
+    def left(table: int) -> Column:
+        return F.count_if((slot >= table) & (slot < table + _RECOVERED))
 
-    def found(sides: Column) -> Column:
-        expected = F.ceil((F.size(sides["a"]) + F.size(sides["b"]) + 1) / _PER_TABLE)
-        larger = F.aggregate(
-            F.sequence(F.lit(0), F.lit(_ATTEMPTS - 1)),
-            F.lit(None).cast("int"),
-            lambda known, i: F.coalesce(known, _dealt_difference(sides, expected * F.pow(2, i).cast("long") + i)),
-        )
-        compared = F.size(F.array_except(sides["a"], sides["b"])) + F.size(F.array_except(sides["b"], sides["a"]))
-        return F.coalesce(F.when(expected == 1, _table_difference(sides["a"], sides["b"])), larger, compared)
+    def digests(table: int, sign: int) -> Column:
+        return F.collect_list(F.when((slot == table + _RECOVERED) & (F.col("count") == sign), F.col("digest")))
 
-    return _let(F.struct(a.alias("a"), b.alias("b")), found)
+    return cells.groupBy(*keys).agg(*[
+        F.when(left(0) == 0, digests(0, sign)).when(left(_LARGER) == 0, digests(_LARGER, sign)).alias(name)
+        for name, sign in (("only_a", 1), ("only_b", -1))
+    ])
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share (0 to 1) of the paragraphs of two texts that they have in common, by their digests.
+def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, ``only_a``, ``only_b``): the digests that just one of the sets ``a`` and ``b`` has.
 
-    Two texts without paragraphs are alike; if only one has any, the result is 0.
+    They are recovered from the sets' subtracted sketches, with larger ones as
+    long as some pair fails. Equal sets have no row. ``keys`` must tell pairs
+    apart; keep ``pairs`` dealt by one of them to save a shuffle.
     """
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise(1 - differing_paragraphs(a, b) / both)
+    done, seed = None, 0
+    while True:
+        found = stored(_compared(pairs, keys, seed))
+        solved = found.filter("only_a is not null")
+        done = solved if done is None else done.unionByName(solved)
+        failed = found.filter("only_a is null").select(*keys)
+        if failed.isEmpty():
+            return done
+        pairs, seed = pairs.join(failed, keys, "left_semi"), seed + 1
+
+
+def likeness(size_a: Column, size_b: Column, differing: Column) -> Column:
+    """Share (0 to 1) of two sets that they have in common; two empty sets are alike."""
+    both = size_a + size_b
+    return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(differing, F.lit(0)) / both)

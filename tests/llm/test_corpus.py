@@ -269,17 +269,13 @@ def test_short_misspelt_terms_count_unless_clean_texts_use_them(spark):
 
 
 def test_sketches_recover_all_differences(documents, spark):
-    rows = documents.select("text", F.lead("text").over(mixing.Window.orderBy("doc_id")).alias("other"))
-    digests = [paragraph_sketch.paragraph_digests(F.col(c)) for c in ("text", "other")]
-    rows = rows.select("text", "other", *[d.alias(n) for d, n in zip(digests, "ab")])
-    found = rows.select("text", "other", paragraph_sketch.likeness(F.col("a"), F.col("b")).alias("near"))
-
-    def pieces(text):
-        return {p.strip(" ") for p in re.split(r"(?<=[.!?\n])", text or "")} - {""}
-
-    for r in found.collect():
-        a, b = pieces(r["text"]), pieces(r["other"])
-        assert r["near"] == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0)
+    rows = documents.select("text", F.lead("text").over(mixing.Window.orderBy("doc_id")).alias("other")).collect()
+    texts = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, text string, other string")
+    pairs = texts.select("id", *[paragraph_sketch.paragraph_digests(F.col(c)).alias(n) for c, n in (("text", "a"), ("other", "b"))])
+    found = {r["id"]: r for r in paragraph_sketch.differences(pairs, ["id"]).collect()}
+    for r in pairs.collect():
+        a, b = set(r["a"]), set(r["b"])
+        assert (set(found[r["id"]]["only_a"]), set(found[r["id"]]["only_b"])) == (a - b, b - a) if a != b else r["id"] not in found or not found[r["id"]]["only_a"]
 
 
 def test_an_edit_of_a_text_without_stops_changes_only_nearby_digests(spark):
