@@ -89,8 +89,10 @@ def stratified_sample(
             .filter(F.coalesce("_c", F.lit(0)) < F.least("_q", "_cnt"))
             .count()
         )
-        if short == 0 or widen > 1e12:
+        if short == 0:
             break
+        if widen > 1e12:
+            raise ValueError(f"{key} does not tell the rows of every stratum apart")
         cand.unpersist()
         widen *= 4.0
     w = Window.partitionBy(stratum).orderBy(_U, key)

@@ -88,6 +88,7 @@ def write_csv(
 ) -> None:
     """Write a header CSV file set; NULL is an empty field, an empty text a quoted one.
 
+    A table of one column can't keep its NULLs, as readers skip empty lines.
     Characters that the encoding lacks are written as its replacement character.
     """
     _enable_charset(df.sparkSession, encoding)
