@@ -16,7 +16,6 @@ puts equal ones side by side just as the order of their bytes does.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
