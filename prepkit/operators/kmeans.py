@@ -20,7 +20,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.operators.joins import first_row
 from prepkit.operators.sampling import uniform_of
 from prepkit.sources.catalog import scratch_dir
 
