@@ -1,14 +1,12 @@
 """Discretisation: entropy splitting, ChiMerge, the 3-4-5 rule, quantile cuts,
 and assigning rows to intervals.
 
-Entropy splitting is iterative: each depth is one Spark job over the open
-segments. ``chimerge`` holds the passes of ChiMerge.
+``entropy_split`` and ``chimerge`` hold the two iterative methods.
 """
 
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -19,7 +17,6 @@ from prepkit.operators.chimerge import merged_starts
 from prepkit.operators.joins import first_row, join_small
 from prepkit.operators.ordering import sequence_number
 from prepkit.operators.stats import chi_square_from_counts
-from prepkit.sources.catalog import scratch_dir
 
 
 def rank_rows(df: DataFrame, x: str, key: str, name: str = "rank") -> DataFrame:
@@ -27,105 +24,6 @@ def rank_rows(df: DataFrame, x: str, key: str, name: str = "rank") -> DataFrame:
     return sequence_number(df.filter(F.col(x).isNotNull()), [x, key], name=name)
 
 
-# ---------------------------------------------------------------------------
-# Entropy splitting of the sorted values
-# ---------------------------------------------------------------------------
-
-def _entropy(s: F.Column, t: F.Column) -> F.Column:
-    """H = ln S - sum(v ln v) / S for a slice with sum S; 0 when S = 0."""
-    return F.when(s > 0, F.log(s.cast("double")) - t.cast("double") / s).otherwise(F.lit(0.0))
-
-
-_EXACT = "decimal(38,12)"  # type of running sums of v ln v
-
-
-def entropy_cuts(
-    df: DataFrame,
-    x: str,
-    key: str,
-    threshold: float = 5.2,
-    max_depth: int | None = None,
-) -> DataFrame:
-    """Cut points (position, value) by recursive minimum-entropy splitting.
-
-    The sorted non-NULL values v[0..N-1] are treated as weights. A range
-    [l, u] with u - l >= 2 is split at the i in l+1..u-1 minimising
-    ((i-l+1) H(l..i) + (u-i) H(i+1..u)) / (u-l+1), compared after rounding
-    to 9 decimals, smallest i on ties. The cut is recorded; if its score is
-    below ``threshold`` the range stops, else [l, i] and [i, u] (sharing
-    row i) are split in turn. Prefix sums of v and v ln v make each score
-    O(1), so each depth is one pass over the rows of the open ranges. The sums
-    are exact decimals, so a short range far into a long table loses nothing.
-    Values must be non-negative.
-    """
-    spark = df.sparkSession
-    scratch_dir(spark)
-    vals = df.filter(F.col(x).isNotNull()).select(F.col(x).alias("v"), F.col(key).alias("_key"))
-    neg = first_row(vals.agg(F.min("v").alias("m"))).get("m")
-    if neg is not None and neg < 0:
-        raise ValueError("entropy_cuts needs non-negative values")
-    vals = vals.withColumn(
-        "vlnv", F.when(F.col("v") > 0, F.col("v") * F.log(F.col("v").cast("double"))).otherwise(0.0)
-        .cast("decimal(32,12)")
-    )
-    seq = sequence_number(vals, ["v", "_key"], name="pos", running_sums=["v", "vlnv"])
-    rows = seq.select(
-        "pos", "v", "vlnv", F.col("v_cum").alias("S"), F.col("vlnv_cum").cast(_EXACT).alias("T")
-    ).checkpoint(eager=True)
-    n = rows.count()
-    schema = "position bigint, value bigint"
-    if n < 3:
-        return spark.createDataFrame([], schema)
-
-    last = rows.filter(F.col("pos") == n - 1).select("S", "T").first()
-    segs = spark.createDataFrame(
-        [(0, n - 1, 0, Decimal(0), int(last["S"]), last["T"])],
-        f"l bigint, u bigint, Sl bigint, Tl {_EXACT}, Su bigint, Tu {_EXACT}",
-    )
-    active = rows.filter((F.col("pos") > 0) & (F.col("pos") < n - 1)).withColumn("l", F.lit(0).cast("long"))
-    found = []
-    depth = 0
-    while True:
-        depth += 1
-        cand = join_small(active, segs, "l")
-        i, l, u = F.col("pos"), F.col("l"), F.col("u")
-        left = _entropy(F.col("S") - F.col("Sl"), F.col("T") - F.col("Tl"))
-        right = _entropy(F.col("Su") - F.col("S"), F.col("Tu") - F.col("T"))
-        score = ((i - l + 1) * left + (u - i) * right) / (u - l + 1)
-        best = (
-            cand.withColumn("_score", F.round(score, 9))
-            .groupBy("l", "u", "Sl", "Tl", "Su", "Tu")
-            .agg(F.min(F.struct("_score", "pos", "v", "vlnv", "S", "T")).alias("b"))
-            .select("l", "u", "Sl", "Tl", "Su", "Tu", "b.*")
-            .checkpoint(eager=True)
-        )
-        found.append(best.select(F.col("pos").alias("position"), F.col("v").cast("long").alias("value")))
-        go = best.filter(F.col("_score") >= threshold)
-        if max_depth is not None and depth >= max_depth:
-            break
-        if go.count() == 0:
-            break
-        new_segs = go.select(
-            F.col("l"), F.col("pos").alias("u"), "Sl", "Tl", F.col("S").alias("Su"), F.col("T").alias("Tu")
-        ).unionByName(
-            go.select(
-                F.col("pos").alias("l"), "u",
-                (F.col("S") - F.col("v")).alias("Sl"), (F.col("T") - F.col("vlnv")).cast(_EXACT).alias("Tl"),
-                "Su", "Tu",
-            )
-        ).filter(F.col("u") - F.col("l") >= 2)
-        cuts = go.select("l", F.col("pos").alias("_cut"))
-        moved = join_small(active, cuts, "l").filter(F.col("pos") != F.col("_cut"))
-        moved = moved.withColumn("l", F.when(F.col("pos") > F.col("_cut"), F.col("_cut")).otherwise(F.col("l")))
-        active = join_small(moved.drop("_cut"), new_segs.select("l", "u"), "l", "left_semi")
-        active = active.checkpoint(eager=True)
-        segs = new_segs.checkpoint(eager=True)
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 # ---------------------------------------------------------------------------
 # ChiMerge
 # ---------------------------------------------------------------------------

@@ -17,11 +17,11 @@ from prepkit.operators.discretize import (
     approx_quantile_cuts as quantile_cuts,
     chimerge_cuts as chimerge,
     count_below,
-    entropy_cuts as entropy_split,
     interval_chi_square as first_pass_tests,
     intuitive_cuts as rule_345,
     rank_rows,
 )
+from prepkit.operators.entropy_split import entropy_cuts as entropy_split
 from prepkit.operators.relational import TOTAL_LABEL, data_cube
 from prepkit.operators.scaling import decimal_scale as scale_by_digits
 from prepkit.operators.stats import chi_square_from_counts, chi_square_test, pair_counts

@@ -13,6 +13,7 @@ import brute
 from prepkit.functions.distributions import chi2_sf, t_two_sided_p
 from prepkit.operators.chimerge import merged_starts
 from prepkit.operators import discretize, smoothing, scaling, stats, wavelet
+from prepkit.operators.entropy_split import entropy_cuts
 from prepkit.plans import universities
 
 
@@ -52,6 +53,16 @@ def test_discretisation_matches_direct_versions(spark, data_dir, folder):
     assert got == brute.intuitive_points(min(values), max(values))
 
 
+@pytest.mark.parametrize("task_rows", [3, 40, 10_000])
+def test_entropy_cuts_do_not_depend_on_where_ranges_are_split(spark, task_rows):
+    random = Random(6)
+    values = [0, 0, 0, *(int(random.lognormvariate(5, 2)) for _ in range(500)), *[77] * 60]
+    rows = spark.createDataFrame([*enumerate(values), (9_000, None)], "id long, x long")
+    cuts = entropy_cuts(rows, "x", "id", threshold=4.5, task_rows=task_rows)
+    assert sorted(tuple(r) for r in cuts.collect()) == brute.entropy_cuts(values, 4.5)
+    assert entropy_cuts(rows.limit(2), "x", "id").count() == 0
+
+
 def test_intuitive_hand_worked():
     assert discretize.intuitive_points(100, 399, depth=1) == [100, 200, 300, 399]
     assert discretize.leading_digit_count(0, 9) == 10
