@@ -22,27 +22,35 @@ from pyspark.sql import functions as F
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def _shingle_hashes(text: Column, words: int) -> Column:
-    """Hashes of all runs of ``words`` words of a text, lower case, each once."""
-
-    def of_words(found: Column) -> Column:
-        runs = F.transform(
-            F.sequence(F.lit(0), F.size(found) - words),
-            lambda i: F.xxhash64(*[F.get(found, i + j) for j in range(words)]),
-        )
-        return (
-            F.when(F.size(found) >= words, F.array_distinct(runs))
-            .when(F.size(found) > 0, F.array(F.xxhash64(found)))
-            .otherwise(F.array().cast("array<bigint>"))
-        )
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
 
+
+def _runs(found: Column, words: int) -> Column:
+    """Hashes of all runs of ``words`` words."""
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size(found) - words),
+        lambda i: F.xxhash64(*[F.get(found, i + j) for j in range(words)]),
+    )
+    return F.when(F.size(found) >= words, runs).otherwise(F.array().cast("array<bigint>"))
+
+
+def _with_shingles(df: DataFrame, lengths: list[int]) -> DataFrame:
+    """Add the hashes of the text's runs of so many words, each once."""
     # As a lambda's variable the words are split once, not for every run.
-    split = F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
-    return F.get(F.transform(F.array(split), of_words), 0)
+    hashes = F.transform(
+        F.array(_words(F.col("text"))), lambda found: F.array_distinct(F.concat(*[_runs(found, n) for n in lengths]))
+    )
+    return df.withColumn("shingles", F.get(hashes, 0))
 
 
-def _with_shingles(df: DataFrame, text: str, words: int) -> DataFrame:
-    return df.withColumn("shingles", _shingle_hashes(F.col(text), words))
+def _wanted(items: DataFrame, words: int) -> DataFrame:
+    """(item, length, shingles) of each item with words; one shorter than a shingle is a single run of its length."""
+    split = items.withColumn("found", _words(F.col("text"))).filter(F.size("found") > 0)
+    length = F.least(F.size("found"), F.lit(words))
+    # The hash of an array is that of its elements one after another.
+    runs = F.when(length < words, F.array(F.xxhash64("found"))).otherwise(_runs(F.col("found"), words))
+    return split.select("item", length.alias("length"), F.array_distinct(runs).alias("shingles")).distinct()
 
 
 def _allowed_misses(size: Column, containment: float) -> Column:
@@ -71,24 +79,23 @@ def items_in_documents(
 
     ``text_key`` is ``xxhash64`` of the document text; ``found`` of the item's
     ``size`` different shingles occur in the document. An item shorter than a
-    shingle is only found in documents that consist of exactly its words.
+    shingle is found wherever its words stand together in this order.
     Items and documents without words are never found.
     """
-    wanted = (
-        _with_shingles(items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")), "text", shingle_words)
-        .filter(F.size("shingles") > 0)
-        .select("item", "shingles")
-        .distinct()
-    )
+    named = items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text"))
+    wanted = _wanted(named, shingle_words)
+    # Documents are cut into shingles and, where there are shorter items, into runs of their lengths.
+    lengths = [r["length"] for r in wanted.select("length").distinct().collect()] or [shingle_words]
+    wanted = wanted.drop("length")
     sketches = _sketches(wanted, containment)
     highest = sketches.agg(F.max("hash")).first()[0]
     texts = docs.select(F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    hashes = _with_shingles(texts, "text", shingle_words).select(
+    hashes = _with_shingles(texts, lengths).select(
         "text_key", F.explode(F.filter("shingles", lambda h: h <= F.lit(highest))).alias("hash")
     )
     candidates = hashes.join(sketches, "hash").select("text_key", "item").distinct()
     candidates = candidates.join(wanted, "item").withColumnRenamed("shingles", "item_shingles")
-    compared = _with_shingles(texts.join(candidates, "text_key"), "text", shingle_words).select(
+    compared = _with_shingles(texts.join(candidates, "text_key"), lengths).select(
         "text_key",
         "item",
         F.size(F.array_intersect("item_shingles", "shingles")).alias("found"),
