@@ -14,17 +14,19 @@ A logistic regression on the sums and the text length gives the score.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD = re.compile(r"[^\W_]+|[\"“”„«»‹›]")
-_QUOTES = frozenset("\"“”„«»‹›")
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+# What words consist of, for Spark and Python alike: letters, the marks that combine with them, and digits.
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
+_BETWEEN_WORDS = f"[^{_IN_WORDS}]+"
+_QUOTES = "\"“”„«»‹›"
+_WORD = regex.compile(f"[{_IN_WORDS}]+|[{_QUOTES}]")
 # Words remembered by a Python process with the term they match, before it starts afresh.
 _REMEMBERED = 200_000
 
@@ -192,7 +194,6 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_labels: int = 20_000,
-    max_terms: int = 2_000,
     min_documents: int = 4,
     min_ratio: float = 20.0,
     fuzzy_from: int = 4,
@@ -203,10 +204,9 @@ def fit_toxicity(
     Of more than ``max_labels`` labels, that many are used, chosen by a hash of
     the id; this bound lets them be sent to the documents. A word enters the
     lexicon if at least ``min_documents`` toxic texts use it, ``min_ratio``
-    times as often as clean ones; of more than ``max_terms`` such words the
-    strongest stay. Terms of at least ``fuzzy_from`` letters are also found with
-    one edit, unless a clean text uses the word so formed. NULL ids, texts and labels are ignored, repeated rows count
-    each. Without toxic texts the lexicon is empty, and without labels every
+    times as often as clean ones. Terms of at least ``fuzzy_from`` letters are
+    also found with one edit, unless a clean text uses the word so formed. NULL
+    ids, texts and labels are ignored, repeated rows count each. Without toxic texts the lexicon is empty, and without labels every
     score is 0.5.
     """
     chosen = (
@@ -229,8 +229,7 @@ def fit_toxicity(
         counted.filter(F.col("bad") >= min_documents)
         .withColumn("ratio", ratio)
         .filter(F.col("ratio") >= min_ratio)
-        .orderBy(F.desc("ratio"), "word")
-        .limit(max_terms)
+        .orderBy("word")
         .collect()
     )
     weights = {r["word"]: float(np.log(r["ratio"])) for r in terms}
