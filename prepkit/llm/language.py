@@ -196,16 +196,19 @@ def fit_language(
     """Train on one window from each of at most ``max_windows`` labelled texts.
 
     Texts and the place of the window are chosen by a hash of the text, so a
-    rerun learns the same. Rows with a NULL text or language and texts without
+    rerun learns the same, and copies of a text count once. Rows with a NULL text or language and texts without
     a letter are ignored; without any others there is no model (None).
     """
     text = F.col("text").cast("binary")
     place = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.octet_length("text") - window + 1)).cast("int")
+    texts = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).dropna()
+    # Hashes up to this one belong to somewhat more texts than wanted; the others stay where they are.
+    different = texts.agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).first()[0]
+    highest = min(2**63 - 1, 2**64 * 6 * max_windows // (5 * max(1, different)) - 2**63)
     rows = (
-        labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
-        .dropna()
-        .filter(F.col("text").rlike(r"\p{L}"))
-        .select("language", F.substring(text, place + 1, F.lit(window)).alias("bytes"), F.xxhash64("text").alias("key"))
+        texts.filter((F.xxhash64("text") <= highest) & F.col("text").rlike(r"\p{L}"))
+        .select("language", F.xxhash64("text").alias("key"), F.substring(text, place + 1, F.lit(window)).alias("bytes"))
+        .distinct()
         .orderBy("key", "language")
         .limit(max_windows)
         .collect()

@@ -125,27 +125,32 @@ def test_benchmark_items_are_found_by_containment(spark, documents, empty):
     inside = " ".join(texts[7].upper().split()[3:33])
     partly = " ".join(texts[8].split()[2:32]) + " and some words that are new here but not very many"
     items = spark.createDataFrame(
-        [(1, inside), (2, "nothing like it occurs in any text at all"), (3, None), (4, ""), (5, partly), (6, "a")],
+        [(1, inside), (2, "nothing like it occurs in any text at all"), (3, None), (4, ""), (5, partly), (6, "a"),
+         (7, " ".join(texts[9].split()[4:7])), (8, "a word and another")],
         "item_id long, text string",
     )
 
-    def shingles(text):
-        words = re.findall(r"\w+", (text or "").lower())
-        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    def words_of(text):
+        return re.findall(r"\w+", (text or "").lower())
 
-    wanted = {i: shingles(t) for i, t in items.collect()}
+    def shingles(text, n=5):
+        words = words_of(text)
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+    lengths = {i: min(5, len(words_of(t))) for i, t in items.collect()}
+    wanted = {i: shingles(t, lengths[i]) if lengths[i] else set() for i, t in items.collect()}
     expected = Counter(
         (r["doc_id"], i)
         for r in documents.collect()
         for i, item in wanted.items()
-        if item and len(item & shingles(r["text"])) >= 0.8 * len(item)
+        if item and len(item & shingles(r["text"], lengths[i])) >= 0.8 * len(item)
     )
     found = decontamination.contaminated_documents(documents, items)
     assert Counter((r["doc_id"], r["item_id"]) for r in found.collect()) == expected
-    assert {i for _, i in expected} >= {1, 6}
+    assert {1, 6, 7} <= {i for _, i in expected} < set(range(1, 8))
     left = decontamination.remove_contaminated(documents, items)
     assert left.columns == documents.columns
-    assert left.count() == documents.count() - sum(Counter({d: 1 for d, _ in expected}).values())
+    assert left.count() == sum(r["doc_id"] not in {d for d, _ in expected} for r in documents.collect())
     assert decontamination.contaminated_documents(empty, items).count() == 0
     assert decontamination.contaminated_documents(documents, items.limit(0)).count() == 0
 
@@ -232,6 +237,17 @@ def test_language_gradients_and_held_out_accuracy(spark):
     assert language.fit_language(rows.limit(0)) is None
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    random = Random(2)
+    texts = [(sentence(random, 20), "xx") for _ in range(2_000)]
+    learned = []
+    monkeypatch.setattr(language, "train", lambda windows, *rest: learned.append(windows))
+    for copies in (0, 3_000):
+        rows = spark.createDataFrame(texts + texts[:1] * copies, "text string, lang string")
+        language.fit_language(rows, max_windows=300)
+    assert len(learned[0]) == 300 and (learned[0] == learned[1]).all()
+
+
 def test_toxic_terms_are_found_with_one_edit(spark):
     automaton = toxicity.LexiconAutomaton(["rotten", "vile"], fuzzy_from=6)
     for word in ("rotten", "roten", "rottten", "rotxen", "rottem"):
@@ -253,6 +269,17 @@ def test_toxic_terms_are_found_with_one_edit(spark):
     assert scored[900] == scored[901] == 0
 
 
+def test_terms_with_combining_marks_are_found_again(spark):
+    random = Random(9)
+    abuse = "दुष्ट"  # made up for the test; some of its letters are combining marks
+    rows = [(i, f"{sentence(random, 20)} {abuse if i % 4 == 0 else 'दिन'} {sentence(random, 5)}", int(i % 4 == 0)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.filter("doc_id < 80").select("doc_id", "toxic"))
+    assert set(model.weights) == {abuse}
+    scored = toxicity.score_toxicity(docs.filter("doc_id >= 80"), model).collect()
+    assert [r["predicted"] for r in scored] == [r["toxic"] for r in scored]
+
+
 def test_short_misspelt_terms_count_unless_clean_texts_use_them(spark):
     random = Random(8)
     rows = []
