@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepkit.functions.columns import nan_to_null
 
 # Ship this module's code with the pandas functions, so Python workers need
 # not have the package installed.
@@ -184,6 +185,67 @@ def multiple_regression(standardised: DataFrame, features: list[str], target: st
     )
 
 
+def forward_selection(standardised: DataFrame, features: list[str], target: str) -> DataFrame:
+    """(step, feature, r_squared): features in the order in which each explains most beside those before it.
+
+    ``r_squared`` is that of ``target`` on all features up to the step, with an
+    intercept; it is compared after rounding to 9 decimals, the first in
+    ``features`` wins a tie. A feature that is constant or depends linearly on
+    the chosen ones adds nothing. For a constant target it is NULL throughout.
+
+    The rows are read once, for the covariance matrix. Taking a feature out of
+    what the others have left to explain needs that matrix only.
+    """
+    cov = covariance_matrix(standardised.fillna(0.0, features + [target]), features + [target])
+    total, r_squared = float(cov[-1, -1]), 0.0
+    remaining, rows = list(range(len(features))), []
+    for step in range(1, len(features) + 1):
+        own = np.diag(cov)[remaining]
+        # Rounding leaves a little of a dependent column; a standardised one has a variance of 1.
+        adds = np.where(own > 1e-10, cov[remaining, -1] ** 2 / np.maximum(own, 1e-10) / (total or 1.0), 0.0)
+        chosen = int(np.round(r_squared + adds, 9).argmax())
+        r_squared = min(1.0, r_squared + float(adds[chosen]))
+        at = remaining.pop(chosen)
+        rows.append((step, features[at], r_squared if total > 0 else None))
+        if own[chosen] > 1e-10:
+            cov = cov - np.outer(cov[:, at], cov[at]) / cov[at, at]
+    return standardised.sparkSession.createDataFrame(rows, "step int, feature string, r_squared double")
+
+
+INTERCEPT = "intercept"
+
+
+def fit_equation(df: DataFrame, features: list[str], target: str) -> DataFrame:
+    """(term, mean, coefficient): the least-squares equation of ``target`` on all ``features`` at once.
+
+    Missing values (NULL or NaN) take their column's mean, which is kept with
+    its coefficient. The intercept is a term without a mean. Coefficients are
+    NULL where a column has no value or the fit has no unique solution.
+    """
+    cols = features + [target]
+    values = df.select([nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    means = values.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
+    beta, intercept = [None] * len(features), None
+    if None not in means.values():
+        cov = covariance_matrix(values.select([F.coalesce(F.col(c) - means[c], F.lit(0.0)).alias(c) for c in cols]), cols)
+        sd = np.sqrt(np.diag(cov))[:-1]
+        if sd.min() > 0 and np.linalg.eigvalsh(cov[:-1, :-1] / np.outer(sd, sd))[0] > 1e-10:
+            beta = np.linalg.solve(cov[:-1, :-1] / np.outer(sd, sd), cov[:-1, -1] / sd) / sd
+            beta = [float(b) for b in beta]
+            intercept = means[target] - sum(b * means[f] for b, f in zip(beta, features))
+    rows = [(f, means[f], b) for f, b in zip(features, beta)]
+    return df.sparkSession.createDataFrame([*rows, (INTERCEPT, None, intercept)], "term string, mean double, coefficient double")
+
+
+def predict_by_equation(df: DataFrame, equation: DataFrame, out: str = "predicted") -> DataFrame:
+    """Add the value of a fitted equation to each row; a missing value takes the mean of the fit."""
+    value = F.lit(0.0)
+    for term, mean, coefficient in equation.collect():
+        x = F.lit(1.0) if term == INTERCEPT else F.coalesce(nan_to_null(F.col(term).cast("double")), F.lit(mean))
+        value = value + x * F.lit(coefficient).cast("double")
+    return df.withColumn(out, value)
+
+
 # ---------------------------------------------------------------------------
 # Decision tree
 # ---------------------------------------------------------------------------

@@ -6,7 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.operators.models import fit_pca, multiple_regression, pca_variance
+from prepkit.operators.models import (
+    fit_equation,
+    fit_pca,
+    forward_selection,
+    multiple_regression,
+    pca_variance,
+    predict_by_equation,
+)
 from prepkit.operators.relational import select_columns
 from prepkit.operators.scaling import fill_and_standardise
 from prepkit.operators.scaling import z_score as standardise
@@ -16,6 +23,7 @@ from prepkit.operators.stats import (
     select_candidates,
     target_correlations as correlate_each,
 )
+from prepkit.sources.catalog import write_table
 from prepkit.sources.tables import COLLEGE_FEATURES, read_table
 
 TARGET = "tc"
@@ -148,3 +156,19 @@ def employment_rate_model(spark: SparkSession, base: str) -> DataFrame:
     """The employment rate explained by the six candidates together: what each
     adds beside the others."""
     return multiple_regression(_filled_standardised(spark, base, CANDIDATES + [TARGET]), CANDIDATES, TARGET)
+
+
+def indicator_forward_selection(spark: SparkSession, base: str) -> DataFrame:
+    """All indicators in the order in which each adds most to explaining the employment rate."""
+    return forward_selection(_filled_standardised(spark, base, COLLEGE_FEATURES + [TARGET]), COLLEGE_FEATURES, TARGET)
+
+
+def college_rate_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Employment rates of the latest survey, predicted from the surveys before it.
+
+    The fitted equation stays in the table ``college_rate_equation`` for later surveys.
+    """
+    colleges = _colleges(spark, base)
+    latest = F.col("survey_year") == F.lit(colleges.agg(F.max("survey_year")).first()[0])
+    equation = write_table(fit_equation(colleges.filter(~latest), CANDIDATES, TARGET), "college_rate_equation")
+    return predict_by_equation(colleges.filter(latest), equation).select("record_id", "college_code", TARGET, "predicted")

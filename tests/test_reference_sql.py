@@ -4,7 +4,7 @@ on the small tables and on the copy with nulls, repeated rows and keys."""
 import pytest
 
 from conftest import duck, same_rows
-from prepkit.plans import air, brokers, colleges, foot, ports, profiles, shops, specimens, universities, water
+from prepkit.plans import air, brokers, colleges, districts, foot, ports, profiles, shops, specimens, universities, water
 from prepkit.streaming import jobs as streams
 
 CASES = [
@@ -61,6 +61,7 @@ CASES = [
     (brokers.ratio_outlier_report, brokers.RATIO_OUTLIERS_SQL),
     (water.fill_method_comparison, water.FILL_ERRORS_SQL),
     (profiles.table_profile, profiles.TABLE_PROFILE_SQL),
+    (districts.district_monthly_panel, districts.DISTRICT_PANEL_SQL),
 ]
 
 
