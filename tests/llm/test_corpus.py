@@ -331,6 +331,22 @@ def test_main_text_is_what_the_template_leaves_open(spark):
     assert (texts[8], texts[9], texts[10]) == ("", "", "Only text")
 
 
+def test_pages_stay_where_they_are_if_their_references_are_small(spark, monkeypatch):
+    pages = [(i, f"http://h{i % 2}.example/x", PAGE.format("long" * i)) for i in range(8)] + [(8, "http://h0.example/", None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = html_text.extract_text(df)
+        plan = few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(html_text, "_SMALL_BYTES", 0)
+        many = html_text.extract_text(df)
+        assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+        assert sorted(few.collect()) == sorted(many.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("page", [
     "<div class='layout has-sidebar'><article>{0}</article><div class=sidebar>Aside {1}</div></div>",
     "<div class='sidebar-layout'><div>{0}</div><div class=sidebar>Aside {1}</div></div>",
