@@ -56,12 +56,13 @@ def known_and_estimated(df: DataFrame, cols: list[str], by: str, at: str) -> Dat
         *[F.max(f"_last_{c}").over(earlier).alias(f"_earlier_{c}") for c in cols],
         *[F.min(f"_first_{c}").over(later).alias(f"_later_{c}") for c in cols],
     )
-    local = Window.partitionBy(by, _PART).orderBy(at)
-    up_to = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    since = local.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both windows grow from their first row on. One that shrinks towards the last row is
+    # computed anew for every row, which takes time with the square of a series' length.
+    local = Window.partitionBy(by, _PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to, since = local.orderBy(at), local.orderBy(F.desc(at))
     near = placed.withColumns(
         {f"_before_{c}": F.last(f"_k_{c}", ignorenulls=True).over(up_to) for c in cols}
-        | {f"_after_{c}": F.first(f"_k_{c}", ignorenulls=True).over(since) for c in cols}
+        | {f"_after_{c}": F.last(f"_k_{c}", ignorenulls=True).over(since) for c in cols}
     ).join(edges, [by, _PART])
     return near.select(by, at, *[
         F.coalesce(F.col(c), _on_line(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from prepkit.functions.distributions import chi2_sf, t_two_sided_p
 from prepkit.operators.chimerge import merged_starts
-from prepkit.operators import discretize, smoothing, scaling, stats, wavelet
+from prepkit.operators import discretize, gaps, smoothing, scaling, stats, wavelet
 from prepkit.operators.entropy_split import entropy_cuts
 from prepkit.plans import universities
 
@@ -254,3 +254,11 @@ def test_contingency_table_in_small_blocks(spark):
     assert sorted(stats.contingency_table(df, "a", "b", block=2).collect()) == sorted(stats.contingency_table(df, "a", "b").collect())
     found = {(r["a"], r["b"]): r["observed"] for r in stats.contingency_table(df, "a", "b", block=2).collect()}
     assert found == {(a, b): rows.count((a, b)) for a in {r[0] for r in rows} - {None} for b in {r[1] for r in rows} - {None}}
+
+
+def test_long_series_are_filled_without_windows_that_shrink(spark):
+    rows = [("a", i, float(i) if i % 3 else None) for i in range(1, 12)]
+    df = spark.createDataFrame(rows, "by string, at long, v double").withColumn("at", F.timestamp_seconds("at"))
+    filled = gaps.fill_by_time(df, ["v"], "by", "at")
+    assert [r["v"] for r in filled.orderBy("at").collect()] == pytest.approx([float(i) for i in range(1, 12)])
+    assert "currentrow$(), unboundedfollowing$()" not in filled._jdf.queryExecution().optimizedPlan().toString()
