@@ -262,3 +262,16 @@ def test_long_series_are_filled_without_windows_that_shrink(spark):
     filled = gaps.fill_by_time(df, ["v"], "by", "at")
     assert [r["v"] for r in filled.orderBy("at").collect()] == pytest.approx([float(i) for i in range(1, 12)])
     assert "currentrow$(), unboundedfollowing$()" not in filled._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("smooth", [smoothing.smooth_bin_approx_median])
+def test_a_bin_with_most_rows_stays_spread_over_the_tasks(spark, smooth):
+    df = spark.range(2000).select("id", F.when(F.col("id") < 1990, F.col("id") % 5).otherwise(F.col("id")).alias("x"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        smoothed = smooth(df, "x")
+        assert smoothed.filter("x < 5 and x_smoothed = 2").count() == 1990
+        assert "hashpartitioning(_bin_x" not in smoothed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
