@@ -264,7 +264,7 @@ def test_long_series_are_filled_without_windows_that_shrink(spark):
     assert "currentrow$(), unboundedfollowing$()" not in filled._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("smooth", [smoothing.smooth_bin_approx_median])
+@pytest.mark.parametrize("smooth", [smoothing.smooth_bin_mean, smoothing.smooth_bin_median, smoothing.smooth_bin_approx_median])
 def test_a_bin_with_most_rows_stays_spread_over_the_tasks(spark, smooth):
     df = spark.range(2000).select("id", F.when(F.col("id") < 1990, F.col("id") % 5).otherwise(F.col("id")).alias("x"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
