@@ -1,12 +1,16 @@
 """k-means clustering that reads the whole table only a few times.
 
-The start comes from a sample. From there on every step is an exact Lloyd step
-over all rows, but most steps touch few of them. A pass over the table assigns
-each point and notes its margin: how much farther the second nearest centre is
-than the nearest. As long as no centre has moved by half of that, the point stays
-where it is, so its cluster's sums do too. Only the points with the smallest
-margins are compared again and again; their number is bounded. Once the centres
-have moved too far, the table is read again.
+The start comes from a sample. From there on, a pass over the table assigns each
+point, adds up its cluster, and notes its margin: how much farther the second
+nearest centre is than the nearest. As long as no centre has moved by half of
+that, the point stays where it is, so only points with small margins have to be
+compared again. The smallest margins are fetched without exception, larger ones by
+a sample whose weights make up for the rest.
+
+The sample predicts where many steps would lead. The next pass starts there and
+checks that the centres fit better than before. So the ways get shorter, until one
+ends among the margins that were fetched without exception. Its steps are exact
+Lloyd steps over all rows, and only such steps can end the search.
 """
 
 from __future__ import annotations
@@ -16,31 +20,65 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.operators.sampling import uniform_of
-from prepkit.sources.catalog import scratch_dir
+from prepkit.sources.catalog import stored
 
 # Python workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Margins are put into classes, eight for each doubling.
-_CLASSES = 8
-_SMALLEST, _LARGEST = -400, 800
+# Margins are put into classes, eight for each doubling, from 2 ** -50 on.
+_PER_DOUBLING = 8
+_SMALLEST = -400
+_CLASSES = 1200
 # Centres are settled once they move by less than this share of the distance between the nearest two.
 _SETTLED = 1e-7
+# Steps that rest on a sample end once they move by less than this share of the way since the last pass.
+_PREDICTED = 1e-3
+# Share of a large table that the centres are fitted to before the whole.
+_LARGER_SAMPLE = 0.05
 
 
 def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Euclidean distance of every point to every centre."""
-    return np.sqrt(np.column_stack([((points - c) ** 2).sum(axis=1) for c in centres]))
+    squares = np.zeros((len(centres), len(points)))
+    # Column by column, in pieces that fit the cache: much faster than sums over the few coordinates of each row.
+    for start in range(0, len(points), 4096):
+        piece = slice(start, start + 4096)
+        columns = np.ascontiguousarray(points[piece].T, dtype=float)
+        for square, centre in zip(squares[:, piece], centres):
+            for column, value in zip(columns, centre):
+                difference = column - value
+                difference *= difference
+                square += difference
+    return np.sqrt(squares, out=squares).T
+
+
+def _assigned(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every point the nearest centre, the distance to it, and the margin to the second nearest."""
+    apart = distances(points, centres)
+    nearest = apart.argmin(axis=1)
+    if len(centres) == 1:
+        return nearest, apart[:, 0], np.full(len(points), np.inf)
+    two = np.partition(apart, 1, axis=1)
+    return nearest, two[:, 0], two[:, 1] - two[:, 0]
 
 
 def _class_of(margin: np.ndarray) -> np.ndarray:
+    """Class of each margin, from 0."""
     with np.errstate(divide="ignore"):
-        return np.clip(np.floor(_CLASSES * np.log2(margin)), _SMALLEST, _LARGEST).astype(int)
+        return np.clip(np.floor(_PER_DOUBLING * np.log2(margin)) - _SMALLEST, 0, _CLASSES - 1).astype(int)
+
+
+def _smallest_margin(of: int) -> float:
+    """Margin at which a class begins; infinite after the last one."""
+    if of == 0:
+        return 0.0
+    return 2.0 ** ((of + _SMALLEST) / _PER_DOUBLING) if of < _CLASSES else np.inf
 
 
 def _sums(points: np.ndarray, weights: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
@@ -57,10 +95,10 @@ def _moved(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt(((a - b) ** 2).sum(axis=1)).max())
 
 
-def _is_settled(moved: float, centres: np.ndarray) -> bool:
+def _is_settled(moved: float, centres: np.ndarray, within: float = _SETTLED) -> bool:
     apart = distances(centres, centres) + np.diag(np.full(len(centres), np.inf))
     nearest = float(apart.min())
-    return moved <= _SETTLED * (nearest if np.isfinite(nearest) else 0.0)
+    return moved <= within * (nearest if np.isfinite(nearest) else 0.0)
 
 
 def _start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -80,37 +118,77 @@ def _start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.nda
             return centres
 
 
-def _pass(points: DataFrame, cols: list[str], centres: np.ndarray) -> pd.DataFrame:
-    """(cluster, class, rows, weight, coordinate sums) over the whole table, by class of margin."""
-    names = [f"s{i}" for i in range(len(cols) + 1)]
+def _coordinates(batch: pa.RecordBatch, cols: list[str]) -> np.ndarray:
+    return np.stack([batch[c].to_numpy() for c in cols]).T
+
+
+def _pass(points: DataFrame, cols: list[str], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Assign the whole table to ``centres``.
+
+    Returns the number of points by cluster and class of margin, each cluster's
+    weight and coordinate sums, and the sum of all squared distances.
+    """
+    k, width = len(centres), len(cols) + 1
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums, cost = np.zeros(k * _CLASSES, int), np.zeros((k, width)), 0.0
         for batch in batches:
-            x, w = batch[cols].to_numpy(float), batch["weight"].to_numpy(float)
-            apart = distances(x, centres)
-            nearest = apart.argmin(axis=1)
-            two = np.partition(apart, 1, axis=1) if len(centres) > 1 else np.column_stack([apart, np.full(len(x), np.inf)])
-            key, group = np.unique(
-                np.stack([nearest, _class_of(two[:, 1] - two[:, 0])]), axis=1, return_inverse=True
-            )
-            sums = pd.DataFrame(_sums(x, w, group, key.shape[1]), columns=names)
-            yield sums.assign(cluster=key[0], margin=key[1], rows=np.bincount(group))
-
-    schema = "cluster int, margin int, rows long, " + ", ".join(f"{n} double" for n in names)
-    parts = points.mapInPandas(lambda b: (x[["cluster", "margin", "rows", *names]] for x in add_up(b)), schema)
-    # At most one row per cluster and class of margin.
-    return parts.groupBy("cluster", "margin").agg(*[F.sum(c).alias(c) for c in ("rows", *names)]).toPandas()
-
-
-def _unsure(points: DataFrame, cols: list[str], centres: np.ndarray, below: int) -> pd.DataFrame:
-    """The points whose margin is in a class under ``below``."""
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            x, w = _coordinates(batch, cols), batch["weight"].to_numpy()
+            nearest, apart, margin = _assigned(x, centres)
+            counts += np.bincount(nearest * _CLASSES + _class_of(margin), minlength=k * _CLASSES)
+            sums += _sums(x, w, nearest, k)
+            cost += float(w @ apart**2)
+        # Positions from k * _CLASSES on hold the sums, the last one the cost.
+        values = np.concatenate([counts, sums.ravel(), [cost]])
+        at = np.flatnonzero(values)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at])], ["at", "value"])
+
+    parts = points.mapInArrow(add_up, "at long, value double")
+    found = parts.groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    values = np.zeros(k * (_CLASSES + width) + 1)
+    values[found["at"]] = found["value"]
+    return values[:k * _CLASSES].reshape(k, -1), values[k * _CLASSES:-1].reshape(k, -1), float(values[-1])
+
+
+def _shares(counts: np.ndarray, rows: int) -> np.ndarray:
+    """Share of the points to fetch by cluster and class of margin, about ``rows`` in all.
+
+    Half of the rows are those with the smallest margins, without exception. The
+    rest is spread evenly, so that small clusters and rare margins have their rows.
+    """
+    below = int(np.searchsorted(counts.sum(axis=0).cumsum(), rows / 2, side="right"))
+    others = np.sort(counts[:, below:][counts[:, below:] > 0])
+    left = rows - counts[:, :below].sum()
+    each = 0.0
+    for i, count in enumerate(others):
+        each = left / (len(others) - i)
+        if count > each:
+            break
+        left -= count
+    else:
+        each = np.inf
+    shares = np.minimum(each / np.maximum(counts, 1), 1.0)
+    shares[:, :below] = 1.0
+    return shares
+
+
+def _fetch(points: DataFrame, cols: list[str], centres: np.ndarray, shares: np.ndarray, seed: int) -> pd.DataFrame:
+    """A sample of the points by cluster and class of margin, with weights that make up for the rest."""
+    names = [*cols, "weight", "cluster", "margin"]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            two = np.partition(distances(batch[cols].to_numpy(float), centres), 1, axis=1)
-            yield batch[_class_of(two[:, 1] - two[:, 0]) < below]
+            x = _coordinates(batch, cols)
+            nearest, _, margin = _assigned(x, centres)
+            share = shares[nearest, _class_of(margin)]
+            at = np.flatnonzero(batch["draw"].to_numpy() < share)
+            weight = batch["weight"].to_numpy()[at] / share[at]
+            columns = [*x[at].T, weight, nearest[at], margin[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names)
 
-    return points.mapInPandas(pick, points.schema).toPandas()
+    schema = ", ".join(f"`{c}` {'long' if c == 'cluster' else 'double'}" for c in names)
+    drawn = points.withColumn("draw", uniform_of(seed, *cols)).mapInArrow(pick, schema)
+    return drawn.toPandas().sort_values(["margin", *cols], ignore_index=True)
 
 
 def _farthest(points: DataFrame, cols: list[str], centres: np.ndarray) -> np.ndarray:
@@ -127,70 +205,90 @@ def _farthest(points: DataFrame, cols: list[str], centres: np.ndarray) -> np.nda
     return np.array(best[1:])
 
 
+def _settle(
+    points: DataFrame, cols: list[str], k: int, centres: np.ndarray, seed: int, unsure_rows: int, within: float = _SETTLED
+) -> np.ndarray:
+    """Move centres until each is the mean of its points; there must be ``k`` different points."""
+    best, sure, passes = np.inf, centres, 0
+    while True:
+        while len(centres) < k:
+            centres = np.vstack([centres, _farthest(points, cols, centres)])
+        counts, totals, cost = _pass(points, cols, centres)
+        if cost > best * (1 + 1e-12):
+            # The sample led astray. Go on from the last centres that all rows agreed on.
+            centres, best = sure, np.inf
+            continue
+        best, passes = cost, passes + 1
+        shares = _shares(counts, unsure_rows)
+        near = _fetch(points, cols, centres, shares, seed + passes)
+        x, w, own, margin = (near[c].to_numpy() for c in (cols, "weight", "cluster", "margin"))
+
+        # Rows keep their cluster until a centre has moved by half their margin. Up to ``reach`` every row that
+        # may change is at hand, so steps are exact. Beyond it, a sample stands for the rows that change.
+        reach = _smallest_margin(int(np.argmax([*((shares < 1) & (counts > 0)).any(axis=0), True]))) / 2
+        at_pass, way = centres, 0.0
+        while True:
+            exact = way == 0 or way < reach
+            some = slice(0, np.searchsorted(margin, 2 * way, side="right"))
+            nearest = distances(x[some], centres).argmin(axis=1)
+            changed = np.flatnonzero(nearest != own[some])
+            sums = totals + _sums(x[changed], w[changed], nearest[changed], len(centres))
+            sums -= _sums(x[changed], w[changed], own[changed], len(centres))
+            filled = sums[:, 0] > 0.5
+            if not filled.all():
+                # A cluster lost all its rows; its place is taken by the row that fits worst.
+                if exact:
+                    centres, best = _means(sums, centres)[filled], np.inf
+                break
+            new = _means(sums, centres)
+            moved, centres = _moved(new, centres), new
+            way = _moved(centres, at_pass)
+            if exact:
+                sure = centres
+                if _is_settled(moved, centres, within):
+                    return centres
+            elif moved <= _PREDICTED * way:
+                break
+
+
 def fit_centres(
-    df: DataFrame, cols: list[str], k: int = 10, seed: int = 0, sample_rows: int = 20_000, unsure_rows: int = 20_000
+    df: DataFrame, cols: list[str], k: int = 10, seed: int = 0, sample_rows: int = 20_000, unsure_rows: int = 50_000
 ) -> np.ndarray:
     """Centres of ``k`` clusters, each the mean of the rows that are nearest to it.
 
     Rows with a missing value are left out. With fewer than ``k`` different rows
     there are as many centres as those. About ``sample_rows`` rows are taken for
-    the start, and at most ``unsure_rows`` are compared between two passes; all
+    the start, and about ``unsure_rows`` are compared between two passes; all
     others still count in every step.
     """
-    scratch_dir(df.sparkSession)
-    complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
-    points = complete.groupBy(*cols).agg(F.count("*").cast("double").alias("weight")).checkpoint()
+    values, cols = cols, [f"x{i}" for i in range(len(cols))]
+    complete = df.select(*[F.col(v).cast("double").alias(c) for v, c in zip(values, cols)]).na.drop()
+    points = stored(complete.groupBy(*cols).agg(F.count("*").cast("double").alias("weight")))
     count = points.count()
     if not count:
         return np.zeros((0, len(cols)))
-    sample = points.filter(uniform_of(seed, *cols) < F.lit(sample_rows / count)).toPandas()
+    sample = points.filter(uniform_of(seed, *cols) < F.lit(sample_rows / count)).toPandas().sort_values(cols)
     if len(sample) < k:
         sample = points.limit(max(k, 1)).toPandas()
-    centres = _start(sample[cols].to_numpy(float), sample["weight"].to_numpy(float), min(k, count), seed)
-
-    while True:
-        if len(centres) < min(k, count):
-            centres = np.vstack([centres, _farthest(points, cols, centres)])
-            continue
-        found = _pass(points, cols, centres)
-        by_class = found.groupby("margin")["rows"].sum().sort_index().cumsum()
-        few = by_class[by_class <= unsure_rows]
-        below = int(few.index[-1]) + 1 if len(few) else _SMALLEST
-        fixed = np.zeros((len(centres), len(cols) + 1))
-        sure = found[found["margin"] >= below]
-        np.add.at(fixed, sure["cluster"].to_numpy(), sure.filter(regex=r"^s\d+$").to_numpy())
-        unsure = _unsure(points, cols, centres, below) if len(few) and len(centres) > 1 else sample[:0]
-        if len(centres) == 1:
-            fixed = found.filter(regex=r"^s\d+$").sum().to_numpy()[None]
-        x, w = unsure[cols].to_numpy(float), unsure["weight"].to_numpy(float)
-
-        # Rows outside ``unsure`` keep their cluster until a centre has moved by half their margin.
-        reach, at_pass = 2 ** (below / _CLASSES) / 2, centres
-        while True:
-            nearest = distances(x, centres).argmin(axis=1)
-            sums = fixed + _sums(x, w, nearest, len(centres))
-            new = _means(sums, centres)
-            moved, centres = _moved(new, centres), new
-            if (sums[:, 0] == 0).any():
-                # A cluster lost all its rows; its place is taken by the row that fits worst.
-                centres = centres[sums[:, 0] > 0]
-                break
-            if _is_settled(moved, centres):
-                return centres
-            if _moved(centres, at_pass) >= reach:
-                break
+    k = min(k, count)
+    centres = _start(sample[cols].to_numpy(float), sample["weight"].to_numpy(float), k, seed)
+    if count > 100 * max(unsure_rows, sample_rows, k):
+        # A larger sample brings the start nearer, and takes far less time than a pass over all rows.
+        larger = stored(points.filter(uniform_of(seed, *cols) < _LARGER_SAMPLE))
+        centres = _settle(larger, cols, k, centres, seed, unsure_rows, within=1e-4)
+    return _settle(points, cols, k, centres, seed, unsure_rows)
 
 
 def nearest_centre(cols: list[str], centres: np.ndarray) -> Column:
     """Index of the nearest centre, the lower one of equally near ones; NULL if a value is missing."""
-    apart = [
-        F.struct(
-            sum(((F.col(c).cast("double") - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0)).alias("apart"),
-            F.lit(i).alias("cluster"),
-        )
-        for i, centre in enumerate(centres)
-    ]
-    return (F.least(*apart) if len(apart) > 1 else apart[0])["cluster"]
+
+    @F.pandas_udf("int")
+    def nearest(*values: pd.Series) -> pd.Series:
+        points = np.stack([v.to_numpy(float) for v in values]).T
+        found = pd.Series(distances(points, centres).argmin(axis=1), dtype="Int32")
+        return found.mask(np.isnan(points).any(axis=1))
+
+    return nearest(*[F.col(c).cast("double") for c in cols])
 
 
 def kmeans_labels(df: DataFrame, key: str, cols: list[str], k: int = 10, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -200,10 +298,9 @@ def kmeans_labels(df: DataFrame, key: str, cols: list[str], k: int = 10, seed: i
     rows, and every row is nearest to its own centre. No cluster is empty; fewer
     than ``k`` different rows give as many clusters.
     """
-    rows = df.select(key, *cols).na.drop(subset=cols)
+    # Both are read several times, and ``df`` may be costly.
+    rows = stored(df.select(key, *cols).na.drop(subset=cols))
     centres = fit_centres(rows, cols, k, seed)
-    if not len(centres):
-        labels = rows.select(key, F.lit(None).cast("int").alias("cluster"))
-    else:
-        labels = rows.select(key, nearest_centre(cols, centres).alias("cluster"))
+    cluster = nearest_centre(cols, centres) if len(centres) else F.lit(None).cast("int")
+    labels = stored(rows.select(key, cluster.alias("cluster")))
     return labels, labels.groupBy("cluster").agg(F.count("*").alias("size"))

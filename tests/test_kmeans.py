@@ -40,3 +40,15 @@ def test_a_far_row_missing_from_the_sample_and_missing_values(spark):
     labels, sizes = kmeans.kmeans_labels(spark.createDataFrame(rows, SCHEMA), "id", ["a", "b"], 4)
     assert sorted(r["size"] for r in sizes.collect()) == [1, 1000, 1000, 1000]
     assert labels.count() == 3001
+
+
+def test_few_passes_when_many_rows_lie_between_clusters(spark, monkeypatch):
+    passes = []
+    one_pass = kmeans._pass
+    monkeypatch.setattr(kmeans, "_pass", lambda *args: passes.append(1) or one_pass(*args))
+    x = np.random.default_rng(3).random((30_000, 2))
+    rows = [(i, *map(float, p)) for i, p in enumerate(x)]
+    centres, labels = clusters(spark, rows, 8, sample_rows=300, unsure_rows=1000)
+    own = np.array([r["cluster"] for r in sorted(labels)])
+    assert np.allclose([x[own == c].mean(axis=0) for c in range(8)], centres, atol=1e-6)
+    assert len(passes) <= 20
