@@ -5,7 +5,8 @@ point, adds up its cluster, and notes its margin: how much farther the second
 nearest centre is than the nearest. As long as no centre has moved by half of
 that, the point stays where it is, so only points with small margins have to be
 compared again. The smallest margins are fetched without exception, larger ones by
-a sample whose weights make up for the rest.
+a sample whose weights make up for the rest. The pass fetches them itself: the last
+sample tells how many points to expect at each margin.
 
 The sample predicts where many steps would lead. The next pass starts there and
 checks that the centres fit better than before. So the ways get shorter, until one
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from prepkit.operators.sampling import uniform_of
 from prepkit.sources.catalog import stored
@@ -31,6 +33,8 @@ from prepkit.sources.catalog import stored
 # Python workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SAMPLE_ROWS = 20_000
+UNSURE_ROWS = 50_000
 # Margins are put into classes, eight for each doubling, from 2 ** -50 on.
 _PER_DOUBLING = 8
 _SMALLEST = -400
@@ -39,8 +43,8 @@ _CLASSES = 1200
 _SETTLED = 1e-7
 # Steps that rest on a sample end once they move by less than this share of the way since the last pass.
 _PREDICTED = 1e-3
-# Share of a large table that the centres are fitted to before the whole.
-_LARGER_SAMPLE = 0.05
+# Each pass draws its points anew: the numbers they are drawn by move on by this much.
+_GOLDEN = (5**0.5 - 1) / 2
 
 
 def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -95,10 +99,10 @@ def _moved(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt(((a - b) ** 2).sum(axis=1)).max())
 
 
-def _is_settled(moved: float, centres: np.ndarray, within: float = _SETTLED) -> bool:
+def _is_settled(moved: float, centres: np.ndarray) -> bool:
     apart = distances(centres, centres) + np.diag(np.full(len(centres), np.inf))
     nearest = float(apart.min())
-    return moved <= within * (nearest if np.isfinite(nearest) else 0.0)
+    return moved <= _SETTLED * (nearest if np.isfinite(nearest) else 0.0)
 
 
 def _start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -118,43 +122,72 @@ def _start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.nda
             return centres
 
 
-def _coordinates(batch: pa.RecordBatch, cols: list[str]) -> np.ndarray:
-    return np.stack([batch[c].to_numpy() for c in cols]).T
+def _packed(df: DataFrame, key: str, cols: list[str], seed: int) -> DataFrame:
+    """The complete rows of ``cols`` in blocks, as few large rows reach Python much faster than many small ones.
 
+    A block holds the values of one column after the other, and last a uniform
+    number per point, made from its key. Values that single precision holds
+    exactly are kept in it. The keys are beside them.
+    """
+    points = df.na.drop(subset=cols).select(
+        F.col(key).alias("key"), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)], uniform_of(seed, key).alias("draw")
+    )
 
-def _pass(points: DataFrame, cols: list[str], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Assign the whole table to ``centres``.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            block = np.stack([column.to_numpy() for column in batch.columns[1:]])
+            with np.errstate(over="ignore"):
+                short = block.astype(np.float32)
+            if np.array_equal(short[:-1], block[:-1]):
+                block = short
+            keys = pa.BufferOutputStream()
+            with pa.ipc.new_stream(keys, batch.select(["key"]).schema) as stream:
+                stream.write_batch(batch.select(["key"]))
+            columns = [[batch.num_rows], [block.tobytes()], [keys.getvalue().to_pybytes()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["points", "block", "keys"])
 
-    Returns the number of points by cluster and class of margin, each cluster's
-    weight and coordinate sums, and the sum of all squared distances.
-    """
-    k, width = len(centres), len(cols) + 1
+    return stored(points.mapInArrow(pack, "points long, block binary, keys binary"))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sums, cost = np.zeros(k * _CLASSES, int), np.zeros((k, width)), 0.0
-        for batch in batches:
-            x, w = _coordinates(batch, cols), batch["weight"].to_numpy()
-            nearest, apart, margin = _assigned(x, centres)
-            counts += np.bincount(nearest * _CLASSES + _class_of(margin), minlength=k * _CLASSES)
-            sums += _sums(x, w, nearest, k)
-            cost += float(w @ apart**2)
-        # Positions from k * _CLASSES on hold the sums, the last one the cost.
-        values = np.concatenate([counts, sums.ravel(), [cost]])
-        at = np.flatnonzero(values)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at])], ["at", "value"])
-
-    parts = points.mapInArrow(add_up, "at long, value double")
-    found = parts.groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-    values = np.zeros(k * (_CLASSES + width) + 1)
-    values[found["at"]] = found["value"]
-    return values[:k * _CLASSES].reshape(k, -1), values[k * _CLASSES:-1].reshape(k, -1), float(values[-1])
-
-
-def _shares(counts: np.ndarray, rows: int) -> np.ndarray:
+
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of each block the points and their uniform numbers."""
+    for batch in batches:
+        for points, block in zip(batch["points"].to_pylist(), batch["block"]):
+            data = block.as_buffer()
+            single = data.size == 4 * points * (width + 1)
+            values = np.frombuffer(data, np.float32 if single else np.float64).reshape(width + 1, points)
+            yield values[:-1].T.astype(float), values[-1]
+
+
+def _different(points: np.ndarray) -> np.ndarray:
+    """The different rows, with the number of copies as last column."""
+    return np.column_stack(np.unique(points, axis=0, return_counts=True))
+
+
+def _sample(blocks: DataFrame, cols: list[str], share: float) -> DataFrame:
+    """Different points of a sample, with their number of copies as ``weight``."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, draw in _unpacked(batches, len(cols)):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _different(x[draw < share]).T.copy()], [*cols, "weight"])
+
+    schema = ", ".join(f"`{c}` double" for c in [*cols, "weight"])
+    return blocks.select("points", "block").mapInArrow(pick, schema).groupBy(*cols).agg(F.sum("weight").alias("weight"))
+
+
+def _spread(points: np.ndarray, stands_for: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Number of all points by cluster and class of margin, as a sample tells it."""
+    nearest, _, margin = _assigned(points, centres)
+    at = nearest * _CLASSES + _class_of(margin)
+    return np.bincount(at, stands_for, len(centres) * _CLASSES).reshape(-1, _CLASSES)
+
+
+def _shares(counts: np.ndarray, rows: int, least: float) -> np.ndarray:
     """Share of the points to fetch by cluster and class of margin, about ``rows`` in all.
 
     Half of the rows are those with the smallest margins, without exception. The
     rest is spread evenly, so that small clusters and rare margins have their rows.
+    Where a sample has shown none, there may still be about ``least``.
     """
     below = int(np.searchsorted(counts.sum(axis=0).cumsum(), rows / 2, side="right"))
     others = np.sort(counts[:, below:][counts[:, below:] > 0])
@@ -167,60 +200,81 @@ def _shares(counts: np.ndarray, rows: int) -> np.ndarray:
         left -= count
     else:
         each = np.inf
-    shares = np.minimum(each / np.maximum(counts, 1), 1.0)
+    shares = np.minimum(each / np.maximum(counts, least), 1.0)
     shares[:, :below] = 1.0
     return shares
 
 
-def _fetch(points: DataFrame, cols: list[str], centres: np.ndarray, shares: np.ndarray, seed: int) -> pd.DataFrame:
-    """A sample of the points by cluster and class of margin, with weights that make up for the rest."""
-    names = [*cols, "weight", "cluster", "margin"]
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = _coordinates(batch, cols)
-            nearest, _, margin = _assigned(x, centres)
-            share = shares[nearest, _class_of(margin)]
-            at = np.flatnonzero(batch["draw"].to_numpy() < share)
-            weight = batch["weight"].to_numpy()[at] / share[at]
-            columns = [*x[at].T, weight, nearest[at], margin[at]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names)
-
-    schema = ", ".join(f"`{c}` {'long' if c == 'cluster' else 'double'}" for c in names)
-    drawn = points.withColumn("draw", uniform_of(seed, *cols)).mapInArrow(pick, schema)
-    return drawn.toPandas().sort_values(["margin", *cols], ignore_index=True)
+def _pass(
+    blocks: DataFrame, cols: list[str], centres: np.ndarray, shares: np.ndarray, turn: int
+) -> tuple[np.ndarray, np.ndarray, float, pd.DataFrame]:
+    """Assign the whole table to ``centres``, and fetch some points by cluster and class of margin.
 
+    Returns the number of points by cluster and class of margin, each cluster's
+    count and coordinate sums, the sum of all squared distances, and the fetched
+    points, with weights that make up for the rest.
+    """
+    k, width = len(centres), len(cols) + 1
+    names = [*cols, "cluster", "margin"]
 
-def _farthest(points: DataFrame, cols: list[str], centres: np.ndarray) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums, cost, drawn = np.zeros(k * _CLASSES), np.zeros((k, width)), 0.0, [np.zeros((0, len(names) + 1))]
+        for x, draw in _unpacked(batches, len(cols)):
+            nearest, apart, margin = _assigned(x, centres)
+            group = _class_of(margin)
+            counts += np.bincount(nearest * _CLASSES + group, minlength=k * _CLASSES)
+            sums += _sums(x, np.ones(len(x)), nearest, k)
+            cost += float(apart @ apart)
+            at = np.flatnonzero((draw + turn * _GOLDEN) % 1 < shares[nearest, group])
+            # Many rows may be equal; they travel as one.
+            drawn.append(_different(np.column_stack([x[at], nearest[at], margin[at]])))
+        columns = [np.concatenate(drawn).ravel(), np.concatenate([counts, sums.ravel(), [cost]])]
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns], ["drawn", "sums"])
+
+    parts = blocks.select("points", "block").mapInArrow(add_up, "drawn array<double>, sums array<double>").toArrow()
+    drawn, sums = (np.concatenate([chunk.flatten().to_numpy() for chunk in parts[c].chunks]) for c in ("drawn", "sums"))
+    sums = sums.reshape(-1, k * (_CLASSES + width) + 1).sum(axis=0)
+    near = pd.DataFrame(drawn.reshape(-1, len(names) + 1), columns=[*names, "weight"])
+    near = near.groupby(["margin", *cols, "cluster"], as_index=False)["weight"].sum().astype({"cluster": int})
+    near["stands_for"] = 1 / shares[near["cluster"], _class_of(near["margin"].to_numpy())]
+    near["weight"] *= near["stands_for"]
+    return sums[:k * _CLASSES].reshape(k, -1), sums[k * _CLASSES:-1].reshape(k, -1), float(sums[-1]), near
+
+
+def _farthest(blocks: DataFrame, cols: list[str], centres: np.ndarray) -> np.ndarray:
     """The point that is farthest from its nearest centre."""
 
-    def far(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                apart = distances(batch[cols].to_numpy(float), centres).min(axis=1)
-                yield batch[cols].iloc[[apart.argmax()]].assign(apart=apart.max())
+    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, _ in _unpacked(batches, len(cols)):
+            apart = distances(x, centres).min(axis=1)
+            best = apart.argmax()
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*x[best], apart[best])], [*cols, "apart"])
 
     schema = ", ".join(f"`{c}` double" for c in [*cols, "apart"])
-    best = points.mapInPandas(far, schema).agg(F.max(F.struct("apart", *cols)).alias("best")).first()["best"]
+    best = blocks.select("points", "block").mapInArrow(far, schema).agg(F.max(F.struct("apart", *cols)).alias("best")).first()["best"]
     return np.array(best[1:])
 
 
 def _settle(
-    points: DataFrame, cols: list[str], k: int, centres: np.ndarray, seed: int, unsure_rows: int, within: float = _SETTLED
+    blocks: DataFrame, cols: list[str], k: int, centres: np.ndarray, near: pd.DataFrame, unsure_rows: int
 ) -> np.ndarray:
-    """Move centres until each is the mean of its points; there must be ``k`` different points."""
+    """Move centres until each is the mean of its points; there must be ``k`` different points.
+
+    ``near`` is a sample that tells how many points to expect where.
+    """
     best, sure, passes = np.inf, centres, 0
     while True:
         while len(centres) < k:
-            centres = np.vstack([centres, _farthest(points, cols, centres)])
-        counts, totals, cost = _pass(points, cols, centres)
+            centres = np.vstack([centres, _farthest(blocks, cols, centres)])
+        stands_for = near["stands_for"].to_numpy()
+        shares = _shares(_spread(near[cols].to_numpy(), stands_for, centres), unsure_rows, max(stands_for.sum() / max(len(near), 1), 1.0))
+        passes += 1
+        counts, totals, cost, near = _pass(blocks, cols, centres, shares, passes)
         if cost > best * (1 + 1e-12):
             # The sample led astray. Go on from the last centres that all rows agreed on.
             centres, best = sure, np.inf
             continue
-        best, passes = cost, passes + 1
-        shares = _shares(counts, unsure_rows)
-        near = _fetch(points, cols, centres, shares, seed + passes)
+        best = cost
         x, w, own, margin = (near[c].to_numpy() for c in (cols, "weight", "cluster", "margin"))
 
         # Rows keep their cluster until a centre has moved by half their margin. Up to ``reach`` every row that
@@ -245,14 +299,30 @@ def _settle(
             way = _moved(centres, at_pass)
             if exact:
                 sure = centres
-                if _is_settled(moved, centres, within):
+                if _is_settled(moved, centres):
                     return centres
             elif moved <= _PREDICTED * way:
                 break
 
 
+def _fitted(blocks: DataFrame, width: int, k: int, seed: int, sample_rows: int, unsure_rows: int) -> np.ndarray:
+    """Centres of ``k`` clusters of packed points with ``width`` values."""
+    cols = [f"x{i}" for i in range(width)]
+    count = blocks.agg(F.sum("points")).first()[0]
+    if not count:
+        return np.zeros((0, width))
+    sample = _sample(blocks, cols, sample_rows / count).toPandas().sort_values(cols)
+    if len(sample) < k:
+        # Nearly all rows are equal, or there are few.
+        sample = _sample(blocks, cols, np.inf).orderBy(F.desc("weight"), *cols).limit(max(k, 1)).toPandas()
+        k = min(k, len(sample))
+    centres = _start(sample[cols].to_numpy(float), sample["weight"].to_numpy(float), k, seed)
+    expected = sample.assign(stands_for=sample["weight"] * count / sample["weight"].sum())
+    return _settle(blocks, cols, k, centres, expected, unsure_rows)
+
+
 def fit_centres(
-    df: DataFrame, cols: list[str], k: int = 10, seed: int = 0, sample_rows: int = 20_000, unsure_rows: int = 50_000
+    df: DataFrame, cols: list[str], k: int = 10, seed: int = 0, sample_rows: int = SAMPLE_ROWS, unsure_rows: int = UNSURE_ROWS
 ) -> np.ndarray:
     """Centres of ``k`` clusters, each the mean of the rows that are nearest to it.
 
@@ -261,22 +331,8 @@ def fit_centres(
     the start, and about ``unsure_rows`` are compared between two passes; all
     others still count in every step.
     """
-    values, cols = cols, [f"x{i}" for i in range(len(cols))]
-    complete = df.select(*[F.col(v).cast("double").alias(c) for v, c in zip(values, cols)]).na.drop()
-    points = stored(complete.groupBy(*cols).agg(F.count("*").cast("double").alias("weight")))
-    count = points.count()
-    if not count:
-        return np.zeros((0, len(cols)))
-    sample = points.filter(uniform_of(seed, *cols) < F.lit(sample_rows / count)).toPandas().sort_values(cols)
-    if len(sample) < k:
-        sample = points.limit(max(k, 1)).toPandas()
-    k = min(k, count)
-    centres = _start(sample[cols].to_numpy(float), sample["weight"].to_numpy(float), k, seed)
-    if count > 100 * max(unsure_rows, sample_rows, k):
-        # A larger sample brings the start nearer, and takes far less time than a pass over all rows.
-        larger = stored(points.filter(uniform_of(seed, *cols) < _LARGER_SAMPLE))
-        centres = _settle(larger, cols, k, centres, seed, unsure_rows, within=1e-4)
-    return _settle(points, cols, k, centres, seed, unsure_rows)
+    blocks = _packed(df.withColumn("_row", F.xxhash64(*df.columns)), "_row", cols, seed)
+    return _fitted(blocks, len(cols), k, seed, sample_rows, unsure_rows)
 
 
 def nearest_centre(cols: list[str], centres: np.ndarray) -> Column:
@@ -298,9 +354,14 @@ def kmeans_labels(df: DataFrame, key: str, cols: list[str], k: int = 10, seed: i
     rows, and every row is nearest to its own centre. No cluster is empty; fewer
     than ``k`` different rows give as many clusters.
     """
-    # Both are read several times, and ``df`` may be costly.
-    rows = stored(df.select(key, *cols).na.drop(subset=cols))
-    centres = fit_centres(rows, cols, k, seed)
-    cluster = nearest_centre(cols, centres) if len(centres) else F.lit(None).cast("int")
-    labels = stored(rows.select(key, cluster.alias("cluster")))
+    blocks = _packed(df, key, cols, seed)
+    centres = _fitted(blocks, len(cols), k, seed, SAMPLE_ROWS, UNSURE_ROWS)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, (x, _) in zip(batch["keys"], _unpacked([batch], len(cols))):
+                own = distances(x, centres).argmin(axis=1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.ipc.open_stream(keys.as_buffer()).read_next_batch()["key"], pa.array(own)], [key, "cluster"])
+
+    labels = stored(blocks.mapInArrow(label, StructType([df.schema[key], StructField("cluster", IntegerType())])))
     return labels, labels.groupBy("cluster").agg(F.count("*").alias("size"))

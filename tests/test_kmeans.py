@@ -52,3 +52,16 @@ def test_few_passes_when_many_rows_lie_between_clusters(spark, monkeypatch):
     own = np.array([r["cluster"] for r in sorted(labels)])
     assert np.allclose([x[own == c].mean(axis=0) for c in range(8)], centres, atol=1e-6)
     assert len(passes) <= 20
+
+
+def test_one_pass_adds_up_all_rows_and_fetches_some(spark):
+    x = np.random.default_rng(5).integers(0, 9, (4000, 2)) + 0.1
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)] + [(-1, None, 1.0)], SCHEMA)
+    blocks = kmeans._packed(df.repartition(3), "id", ["a", "b"], 0)
+    centres = np.array([[1.0, 1.0], [7.0, 3.0], [4.0, 8.0]])
+    own = kmeans.distances(x, centres).argmin(axis=1)
+    for share in (1.0, 0.3):
+        counts, sums, cost, near = kmeans._pass(blocks, ["x0", "x1"], centres, np.full((3, kmeans._CLASSES), share), 1)
+        assert np.allclose(sums, [[(own == c).sum(), *x[own == c].sum(axis=0)] for c in range(3)])
+        assert counts.sum() == 4000 and np.isclose(cost, ((x - centres[own]) ** 2).sum())
+        assert len(near) <= 81 and np.isclose(near["weight"].sum(), 4000, rtol=0.0 if share == 1 else 0.15)
