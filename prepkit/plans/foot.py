@@ -26,7 +26,7 @@ from prepkit.operators.smoothing import (
 )
 from prepkit.operators.stats import correlation_matrix, scatter_grid
 from prepkit.plans.sql_templates import correlation_sql
-from prepkit.sources.catalog import write_table
+from prepkit.sources.catalog import stored, write_table
 from prepkit.sources.tables import FOOT_COUNTS, read_table
 
 WIDTH = 500
@@ -42,8 +42,8 @@ def records(spark: SparkSession, base: str) -> DataFrame:
     return dedupe(read_table(spark, base, "foot_traffic"), "record_id")
 
 
-def _with_total(spark: SparkSession, base: str) -> DataFrame:
-    return records(spark, base).withColumn("total", row_total(FOOT_COUNTS))
+def _with_total(spark: SparkSession, base: str, rows: DataFrame | None = None) -> DataFrame:
+    return (records(spark, base) if rows is None else rows).withColumn("total", row_total(FOOT_COUNTS))
 
 
 def row_total_visitors(spark: SparkSession, base: str) -> DataFrame:
@@ -54,9 +54,10 @@ def row_total_visitors(spark: SparkSession, base: str) -> DataFrame:
 ROW_TOTAL_SQL = f"SELECT DISTINCT record_id, {_TOTAL_SQL} AS total FROM foot_traffic"
 
 
-def histogram_visitor_totals(spark: SparkSession, base: str, width: int = 100) -> DataFrame:
+def histogram_visitor_totals(spark: SparkSession, base: str, width: int = 100,
+                             rows: DataFrame | None = None) -> DataFrame:
     """Records per non-empty bin of total visitors (width 100)."""
-    return histogram(_with_total(spark, base), "total", width)
+    return histogram(_with_total(spark, base, rows), "total", width)
 
 
 VISITOR_HISTOGRAM_SQL = f"""
@@ -173,18 +174,16 @@ def sample_exact(spark: SparkSession, base: str, n: int = SAMPLE_SIZE, seed: int
 
 
 def sample_by_histogram(spark: SparkSession, base: str, n: int = SAMPLE_SIZE,
-                        seed: int = SEED) -> DataFrame:
+                        seed: int = SEED, rows: DataFrame | None = None) -> DataFrame:
     """Stratified sample with strata the visitor-total bins of width 100."""
-    binned = _with_total(spark, base).filter(F.col("total").isNotNull()).select(
+    binned = _with_total(spark, base, rows).filter(F.col("total").isNotNull()).select(
         "record_id", bin_index("total", 100).alias("bin")
     )
     return stratified_sample(binned, "bin", "record_id", n, seed).select("record_id", "bin")
 
 
-def _clusters(spark: SparkSession, base: str, seed: int = SEED):
-    complete = records(spark, base).dropna(subset=FOOT_COUNTS)
-    labels, sizes = kmeans_labels(complete, "record_id", FOOT_COUNTS, CLUSTERS, seed)
-    return labels, sizes
+def _clusters(rows: DataFrame, seed: int = SEED):
+    return kmeans_labels(rows, "record_id", FOOT_COUNTS, CLUSTERS, seed)
 
 
 def kmeans_clusters(spark: SparkSession, base: str, seed: int = SEED,
@@ -193,7 +192,7 @@ def kmeans_clusters(spark: SparkSession, base: str, seed: int = SEED,
 
     Writes the size of each cluster as ``sizes_table``.
     """
-    labels, sizes = _clusters(spark, base, seed)
+    labels, sizes = _clusters(records(spark, base), seed)
     write_table(sizes, sizes_table)
     return labels
 
@@ -202,7 +201,7 @@ def sample_by_cluster(spark: SparkSession, base: str, n: int = SAMPLE_SIZE, seed
                       labels: DataFrame | None = None) -> DataFrame:
     """Stratified sample with the k-means clusters as strata."""
     if labels is None:
-        labels, _ = _clusters(spark, base, seed)
+        labels, _ = _clusters(records(spark, base), seed)
     return stratified_sample(labels, "cluster", "record_id", n, seed).select("record_id", "cluster")
 
 
@@ -213,19 +212,21 @@ def foot_traffic_reduction(spark: SparkSession, base: str, seed: int = SEED) ->
     bins with their record counts (record_id NULL), 'histogram_sample' and
     'cluster_sample' stratified draws with their stratum.
     """
-    exact = sample_exact(spark, base, seed=seed).select(
+    # Removing repeated deliveries moves the whole table, so it is done once for all.
+    rows = stored(records(spark, base).select("record_id", *FOOT_COUNTS))
+    exact = draw_exact(rows.select("record_id"), "record_id", SAMPLE_SIZE, seed).select(
         F.lit("exact").alias("method"), F.lit(None).cast("long").alias("stratum"),
         "record_id", F.lit(1).cast("long").alias("records"),
     )
-    hist = histogram_visitor_totals(spark, base).select(
+    hist = histogram_visitor_totals(spark, base, rows=rows).select(
         F.lit("histogram").alias("method"), F.col("bin").alias("stratum"),
         F.lit(None).cast("long").alias("record_id"), "records",
     )
-    by_hist = sample_by_histogram(spark, base, seed=seed).select(
+    by_hist = sample_by_histogram(spark, base, seed=seed, rows=rows).select(
         F.lit("histogram_sample").alias("method"), F.col("bin").alias("stratum"),
         "record_id", F.lit(1).cast("long").alias("records"),
     )
-    labels, _ = _clusters(spark, base, seed)
+    labels, _ = _clusters(rows, seed)
     by_cluster = sample_by_cluster(spark, base, seed=seed, labels=labels).select(
         F.lit("cluster_sample").alias("method"), F.col("cluster").cast("long").alias("stratum"),
         "record_id", F.lit(1).cast("long").alias("records"),
