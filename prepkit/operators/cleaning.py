@@ -22,8 +22,14 @@ _FLOATS = ("double", "float")
 
 
 def dedupe(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, for tables where equal keys are delivered copies."""
-    return df.dropDuplicates([key])
+    """One row per ``key``, for tables where equal keys are delivered copies.
+
+    Nearly all keys differ, so comparing rows before they are dealt out by key
+    would only fill a table with all rows of a task. The number of parts is fixed,
+    as merged ones would need more memory.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).dropDuplicates([key])
 
 
 def nans_to_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
