@@ -146,17 +146,20 @@ def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
     They are recovered from the sets' subtracted sketches, with larger ones as
     long as some pair fails. Equal sets have no row. ``keys`` must tell pairs
-    apart; keep ``pairs`` dealt by one of them to save a shuffle.
+    apart; keep ``pairs`` dealt by the first of them to save shuffles.
     """
     done, seed = None, 0
     while True:
         found = stored(_compared(pairs, keys, seed))
         solved = found.filter("only_a is not null")
         done = solved if done is None else done.unionByName(solved)
-        failed = found.filter("only_a is null").select(*keys)
+        failed = found.filter("only_a is null")
         if failed.isEmpty():
             return done
-        pairs, seed = pairs.join(failed, keys, "left_semi"), seed + 1
+        # Joined by the first key alone, pairs that are dealt by it stay where they are.
+        again = failed.groupBy(keys[0]).agg(F.collect_list(F.struct(*keys)).alias("_again"))
+        pairs = pairs.join(again, keys[0]).filter(F.array_contains("_again", F.struct(*keys))).drop("_again")
+        seed += 1
 
 
 def likeness(size_a: Column, size_b: Column, differing: Column) -> Column:

@@ -1,9 +1,11 @@
 """Paragraph sketches against the sets they were made from."""
 
+import re
 from random import Random
 
 from pyspark.sql import functions as F
 
+from prepkit.llm import paragraph_sketch
 from prepkit.llm.paragraph_sketch import differences, fingerprints, likeness, paragraph_digests
 
 SENTENCES = [f"Sentence {i} says something about the number {i * i} and then it comes to its own end." for i in range(400)]
@@ -52,3 +54,26 @@ def test_an_edit_at_the_start_leaves_what_follows(spark):
     df = spark.createDataFrame([(text,), ("Something new " + text,)], "text string")
     before, after = (set(r[0]) for r in df.select(paragraph_digests(F.col("text"))).collect())
     assert len(before & after) > 0.9 * len(before)
+
+
+def test_pairs_that_are_compared_again_stay_dealt_by_the_first_key(spark, monkeypatch, capsys):
+    seen, compared = [], paragraph_sketch._compared
+
+    def fails_at_first(pairs, keys, seed):
+        seen.append(pairs)
+        nothing = F.lit(None).cast("array<long>")
+        found = compared(pairs, keys, seed)
+        return found if seed else found.withColumns({"only_a": nothing, "only_b": nothing})
+
+    monkeypatch.setattr(paragraph_sketch, "_compared", fails_at_first)
+    rows = [(i, v, [i, 77], [77, 100 + v]) for i in range(20) for v in (0, 1)]
+    df = spark.createDataFrame(rows, "id long, version int, a array<long>, b array<long>").repartition("id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {(r["id"], r["version"]): (r["only_a"], r["only_b"]) for r in differences(df, ["id", "version"]).collect()}
+        seen[1].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {(i, v): ([i], [100 + v]) for i, v, _, _ in rows}
+    assert not re.search(r"hashpartitioning\(id#\d+L?, version#", capsys.readouterr().out)
